@@ -28,18 +28,22 @@ def utc_date_sql(column: str) -> str:
     return f"CAST(timezone('UTC', {column}) AS DATE)"
 
 
-# Typed sale facts and the 15-column joined table, as common table expressions.
-FACTS_CTE = f"""facts AS (
+def facts_cte(source: str = "sale_records") -> str:
+    """Typed sale facts of a table of sales, as a common table expression."""
+    return f"""facts AS (
     SELECT order_id, date_time, log_source,
            {payload_long_sql('customer_id')} AS customer_id,
            {payload_long_sql('product_id')} AS product_id,
            {payload_long_sql('quantity')} AS quantity,
            {payload_long_sql('revenue')} AS revenue,
            {payload_bool_sql('is_proper')} AS is_proper
-    FROM sale_records
+    FROM {source}
 )"""
 
-JOINED_CTE = f"""{FACTS_CTE},
+
+def joined_cte(source: str = "sale_records") -> str:
+    """Sale facts joined to both masters (15 columns) as ``joined``."""
+    return f"""{facts_cte(source)},
 joined AS (
     SELECT f.order_id, f.date_time, f.quantity, f.revenue, f.is_proper,
            c.customer_id, c.customer_name, c.birthday, c.gender, c.prefecture, c.is_premium,
@@ -48,3 +52,7 @@ joined AS (
     JOIN customer_master c ON f.customer_id = c.customer_id
     JOIN product_master p ON f.product_id = p.product_id
 )"""
+
+
+FACTS_CTE = facts_cte()
+JOINED_CTE = joined_cte()

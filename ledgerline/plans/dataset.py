@@ -130,16 +130,15 @@ class Dataset:
             for _, stage, _ in staged:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(stage)}")
             raise
+        # Swap. The old table is dropped before the staged one takes its name:
+        # a renamed partitioned table would still list partition paths that
+        # the new table now uses. If the swap is interrupted here, the staged
+        # table keeps the complete new rows.
         for table, stage, layout in staged:
-            retired = None
-            if self.has(table):
-                retired = f"{table}__old_{uuid.uuid4().hex[:8]}"
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(retired)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
             self.spark.sql(f"ALTER TABLE {self.qualified(stage)} RENAME TO {self.qualified(table)}")
             if layout.partition_by:
                 self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
-            if retired:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(retired)}")
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows; creates the table with its layout on first use."""
