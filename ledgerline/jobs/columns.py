@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.payload import as_boolean, as_instant, as_long
+from ledgerline.functions.payload import (
+    as_boolean,
+    as_instant,
+    as_long,
+    field_kind,
+    parse_payload,
+    payload_field,
+)
 from ledgerline.functions.rows import row_json, row_md5
 from ledgerline.functions.time import minus_days, utc_date
 from ledgerline.jobs.sql_parts import payload_bool_sql, payload_long_sql, payload_text_sql, utc_date_sql
@@ -144,14 +151,13 @@ FILTER_EQUALS_SQL = "SELECT customer_id, customer_name FROM customer_master WHER
 def filter_is_null(spark: SparkSession, folder: str) -> DataFrame:
     """Sales whose payload has no customer id (absent or JSON null)."""
     texts = S.payload_text_columns(T.sale_records(spark, folder), ["customer_id"])
-    # An object or array is not a missing id, so test the raw JSON value.
-    missing = F.col("customer_id_text").isNull() & ~_nested("customer_id")
+    # An object or array is not a missing id, so rows without scalar text
+    # are checked against the JSON type; others never pay for that check.
+    missing = F.when(F.col("customer_id_text").isNull(), ~_nested("customer_id")).otherwise(F.lit(False))
     return texts.where(missing).select("order_id", "date_time", "source_file")
 
 
 def _nested(key: str):
-    from ledgerline.functions.payload import field_kind, parse_payload, payload_field
-
     kind = field_kind(payload_field(parse_payload("payload"), key))
     return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
 

@@ -10,26 +10,26 @@ from ledgerline.functions.payload import (
     as_instant,
     as_long,
     parse_payload,
-    payload_texts,
     scalar_text,
 )
 from ledgerline.schemas import JOINED_COLUMNS, PAYLOAD_FIELDS
 
-_FIELDS = "_fields"
-
-
 def with_parsed_payload(sales: DataFrame) -> DataFrame:
     """Add the payload parsed once into a VARIANT column ``_payload``."""
     return sales.withColumn("_payload", parse_payload("payload"))
 
 
 def _with_fields(sales: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
-    """Add a struct of the payload fields ``keys`` as text, parsed once."""
-    return sales.withColumn(_FIELDS, payload_texts("payload", list(keys)))
+    """Add one text column ``_f_<key>`` per payload key, parsed in one pass.
+
+    ``json_tuple`` is a generator: filters on the typed values stay above
+    it instead of being pushed below and re-parsing the payload per row.
+    """
+    return sales.select("*", F.json_tuple("payload", *keys).alias(*[f"_f_{k}" for k in keys]))
 
 
 def _text(key: str):
-    return scalar_text(F.col(_FIELDS)[key], "payload", key)
+    return scalar_text(F.col(f"_f_{key}"), "payload", key)
 
 
 def payload_text_columns(sales: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:

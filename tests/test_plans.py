@@ -49,5 +49,8 @@ def test_top_k_avoids_a_full_sort(spark, folder_small):
 
 def test_payload_parsed_once_per_row(spark, folder_small):
     facts = S.sale_facts(T.sale_records(spark, folder_small))
-    plan = facts._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    plan = _plan(facts.where("revenue IS NOT NULL"))
+    assert plan.count("Generate (") == 1 and "json_tuple(payload" in plan
+    assert plan.index("Filter (") < plan.index("Generate (")
+    # The filter on a typed value stays above the parse instead of repeating it.
+    assert "DataFilters" not in plan
