@@ -1,15 +1,15 @@
 """Keeping one current row per key: upserts of sales and customers.
 
-Both are one aggregation per key that keeps the greatest version under a
-total order, written as ``max`` of a struct. ``max`` is computed partially
-on each task before the shuffle, so a key with many versions sends one
-candidate per task, and no group is ever collected whole.
+Each keeps, per key, the greatest version under a total order, so the
+result never depends on row order or partitioning and rerunning an upsert
+on its own output changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline.schemas import CUSTOMER_COLUMNS, SALE_COLUMNS
 
@@ -20,11 +20,21 @@ def latest_sale_per_order(sales: DataFrame) -> DataFrame:
     Versions are ordered by source_file (file names carry the feed date),
     then payload text, then date_time, then log_source with NULL lowest, so
     exact repeats collapse and the choice never depends on row order.
+
+    Planned as one shuffle on order_id and one sort within each partition,
+    keeping the first row of each order. (A ``max`` over a struct holding
+    text cannot use a hash map and would sort every row twice.) An order
+    has a handful of versions, so no large group is ever buffered.
     """
-    best = F.max(F.struct("source_file", "payload", "date_time", "log_source")).alias("_v")
-    return sales.groupBy("order_id").agg(best).select(
-        "order_id", "_v.date_time", "_v.log_source", "_v.payload", "_v.source_file"
-    ).select(*SALE_COLUMNS)
+    newest_first = Window.partitionBy("order_id").orderBy(
+        F.desc("source_file"), F.desc("payload"), F.desc("date_time"), F.desc_nulls_last("log_source")
+    )
+    return (
+        sales.select(*SALE_COLUMNS)
+        .withColumn("_rank", F.row_number().over(newest_first))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
+    )
 
 
 def upsert_customers(master: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -34,6 +44,10 @@ def upsert_customers(master: DataFrame, incoming: DataFrame) -> DataFrame:
     incoming id keeps one row, the line greatest by (csv_file, line_no), and
     replaces every master row with that id; master rows of other ids stay
     as they are, repeats included. NULL ids match each other.
+
+    The incoming rows are few next to the master; their per-id maximum is
+    aggregated partially before the shuffle, and the master is matched to
+    the incoming ids with an anti-join.
     """
     newest = incoming.groupBy("customer_id").agg(
         F.max(F.struct("csv_file", "line_no", *[c for c in CUSTOMER_COLUMNS if c != "customer_id"])).alias("_v")

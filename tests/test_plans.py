@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from ledgerline.jobs import analyses, columns
 from ledgerline.operators import analyses as A
 from ledgerline.operators import sales as S
@@ -54,3 +56,56 @@ def test_payload_parsed_once_per_row(spark, folder_small):
     assert plan.index("Filter (") < plan.index("Generate (")
     # The filter on a typed value stays above the parse instead of repeating it.
     assert "DataFilters" not in plan
+
+
+def test_hot_customer_is_split_when_masters_are_not_broadcast(spark):
+    # Made-up sales: customer 1 owns a third of all rows.
+    n = 30000
+    sales = spark.range(n).select(
+        F.col("id").alias("order_id"),
+        F.timestamp_seconds(F.lit(1_704_067_200) + F.col("id")).alias("date_time"),
+        F.lit(None).cast("string").alias("log_source"),
+        F.format_string(
+            '{"customer_id":%d,"product_id":%d,"revenue":%d}',
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 2000 + 2),
+            F.col("id") % 50 + 1001,
+            F.col("id") % 97,
+        ).alias("payload"),
+        F.lit("f").alias("source_file"),
+    )
+    customers = spark.range(1, 2002).select(
+        F.col("id").alias("customer_id"),
+        F.concat(F.lit("c"), F.col("id").cast("string")).alias("customer_name"),
+        F.lit(None).cast("date").alias("birthday"),
+        F.lit("female").alias("gender"),
+        F.lit("東京都").alias("prefecture"),
+        F.lit(True).alias("is_premium"),
+    )
+    products = spark.range(1001, 1051).select(
+        F.col("id").alias("product_id"), F.lit("p").alias("product_name"), F.lit("c").alias("product_category"), F.lit(1.0).alias("cost")
+    )
+    expected = S.joined_sales(sales, customers, products).count()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = S.joined_sales(sales, customers, products)
+        rows = joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(rows) == expected == n
+    assert "SortMergeJoin(skew=true)" in plan
