@@ -195,3 +195,19 @@ SUM_BY_EXPRESSION_SQL = f"""WITH {FACTS_CTE}
 SELECT {utc_date_sql('date_time')} AS sales_date, log_source AS channel,
        CAST(SUM(revenue) AS BIGINT) AS total_revenue
 FROM facts WHERE revenue IS NOT NULL GROUP BY 1, 2"""
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale day, how many sales arrived in a later feed file and how late."""
+    return A.late_arrival_profile(T.sale_records(spark, folder))
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""WITH r AS (
+    SELECT {utc_date_sql('date_time')} AS sales_date,
+           CAST(try_strptime(NULLIF(regexp_extract(source_file, '(\\d{{8}})', 1), ''), '%Y%m%d') AS DATE) AS feed_day
+    FROM sale_records
+)
+SELECT sales_date, COUNT(*) AS total_rows,
+       COUNT(*) FILTER (WHERE feed_day > sales_date) AS late_rows,
+       CAST(COALESCE(MAX(CASE WHEN feed_day > sales_date THEN feed_day - sales_date END), 0) AS INTEGER) AS max_delay_days
+FROM r GROUP BY 1 ORDER BY 1"""

@@ -157,3 +157,25 @@ def revenue_by_day_channel(facts: DataFrame) -> DataFrame:
         .groupBy(utc_date("date_time").alias("sales_date"), F.col("log_source").alias("channel"))
         .agg(F.sum("revenue").cast("bigint").alias("total_revenue"))
     )
+
+
+def late_arrival_profile(sales: DataFrame) -> DataFrame:
+    """Per UTC sale day: total_rows, late_rows (rows that arrived in a feed
+    file dated after the sale day) and max_delay_days. The feed date is the
+    eight-digit date in the file name; rows of files without one are not
+    counted late. Tells how many past days a daily refresh must restate."""
+    feed_day = F.to_date(F.regexp_extract("source_file", r"(\d{8})", 1), "yyyyMMdd")
+    rows = sales.select(
+        utc_date("date_time").alias("sales_date"),
+        F.when(F.regexp_extract("source_file", r"(\d{8})", 1) != "", feed_day).alias("feed_day"),
+    )
+    delay = F.datediff("feed_day", "sales_date")
+    return (
+        rows.groupBy("sales_date")
+        .agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(delay > 0).alias("late_rows"),
+            F.coalesce(F.max(F.when(delay > 0, delay)), F.lit(0)).alias("max_delay_days"),
+        )
+        .orderBy("sales_date")
+    )
