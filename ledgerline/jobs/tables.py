@@ -367,3 +367,34 @@ def export_json(spark: SparkSession, folder: str) -> DataFrame:
     return X.read_exported_json(spark, path, result.schema)
 
 
+
+
+def file_load_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the masters as CSV and the sales as NDJSON, rebuild the dataset
+    from those files, and compare every table with its source: status 'OK'
+    when equal as multisets (payloads compared as JSON), else 'ERROR'."""
+    customers, products = T.customer_master(spark, folder), T.product_master(spark, folder)
+    sales = T.sale_records(spark, folder)
+    base = fresh_path(spark, "files")
+    X.export_csv(customers, f"{base}/customers")
+    X.export_csv(products, f"{base}/products")
+    X.export_sales_ndjson(sales, f"{base}/sales")
+    ds = Dataset.fresh(spark)
+    build.bootstrap_from_files(ds, f"{base}/customers", f"{base}/products", f"{base}/sales")
+    current = {
+        "customers": ds.read("customers"),
+        "products": ds.read("products"),
+        "sales": build.normalized_payload(ds.read("sales")),
+        "joined_sales": ds.read("joined_sales"),
+    }
+    sources = {
+        "customers": customers,
+        "products": products,
+        "sales": build.normalized_payload(sales),
+        "joined_sales": S.joined_sales(sales, customers, products),
+    }
+    report = build.regression_report(current, sources)
+    return report.join(ds.row_counts(build.MAINTAINED_TABLES), "table_name").select("table_name", "status", "row_count")
+
+
+FILE_LOAD_ROUND_TRIP_SQL = BOOTSTRAP_RERUN_CHECK_SQL

@@ -12,6 +12,7 @@ from ledgerline.operators import compare
 from ledgerline.operators.sales import joined_sales
 from ledgerline.plans.dataset import Dataset, with_sale_day
 from ledgerline.schemas import REQUIRED_SALE_COLUMNS, SALE_COLUMNS
+from ledgerline.sources import text
 
 MAINTAINED_TABLES = ("customers", "products", "sales", "joined_sales")
 
@@ -158,3 +159,26 @@ def restore_as_of(
         raise RuntimeError(f"no snapshot of {table} taken at or before {ts}")
     rows = snapshots.where(F.col(at) == F.lit(chosen)).drop(at)
     ds.replace(table, rows)
+
+
+def bootstrap_from_files(
+    ds: Dataset, customers_csv: str, products_csv: str, sales_ndjson: str
+) -> DataFrame:
+    """Build the dataset from files: customer and product CSV with a header,
+    sale envelopes as NDJSON. Schemas are explicit; a malformed line fails
+    the load before any table is replaced."""
+    spark = ds.spark
+    return bootstrap(
+        ds,
+        text.read_customer_csv(spark, customers_csv),
+        text.read_product_csv(spark, products_csv),
+        text.read_sales_ndjson(spark, sales_ndjson),
+    )
+
+
+def normalized_payload(sales: DataFrame) -> DataFrame:
+    """Sales envelopes with the payload as canonical JSON text (keys sorted,
+    numbers normalised), for comparing payloads as JSON rather than bytes."""
+    return sales.select(
+        "order_id", "date_time", "log_source", F.to_json(F.try_parse_json("payload")).alias("payload")
+    )
