@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.functions.time import utc_date
 from ledgerline.schemas import SALE_COLUMNS, SALE_DAY
@@ -140,6 +141,10 @@ class Dataset:
             if layout.partition_by:
                 self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
 
+    def create_empty(self, table: str, schema: StructType, layout: Layout | None = None) -> None:
+        """Create (or replace) ``table`` as an empty table of ``schema``."""
+        self.replace(table, self.spark.createDataFrame([], schema), layout)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows; creates the table with its layout on first use."""
         layout = layout_of(table)

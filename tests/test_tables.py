@@ -127,3 +127,16 @@ def test_with_sale_day_uses_utc(spark):
         "order_id bigint, date_time timestamp, log_source string, payload string, source_file string",
     )
     assert with_sale_day(df).first().sale_day == dt.date(2024, 1, 1)
+
+
+def test_create_empty_table_with_layout(spark):
+    from ledgerline.plans.dataset import Layout
+    from ledgerline.schemas import SALE_SCHEMA
+    from pyspark.sql.types import DateType, StructField, StructType
+
+    ds = Dataset.fresh(spark)
+    schema = StructType(SALE_SCHEMA.fields + [StructField("sale_day", DateType())])
+    ds.create_empty("sales", schema, Layout(partition_by="sale_day"))
+    assert ds.read("sales").count() == 0 and ds.read("sales").columns == SALE_SCHEMA.fieldNames()
+    ds.create_empty("sales", schema, Layout(partition_by="sale_day"))
+    assert ds.tables() == ["sales"]
