@@ -211,3 +211,29 @@ SELECT sales_date, COUNT(*) AS total_rows,
        COUNT(*) FILTER (WHERE feed_day > sales_date) AS late_rows,
        CAST(COALESCE(MAX(CASE WHEN feed_day > sales_date THEN feed_day - sales_date END), 0) AS INTEGER) AS max_delay_days
 FROM r GROUP BY 1 ORDER BY 1"""
+
+
+def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale count and revenue per customer, stable under one hot customer."""
+    return A.customer_revenue(
+        S.sale_facts(T.sale_records(spark, folder)), T.customer_master(spark, folder), T.product_master(spark, folder)
+    )
+
+
+CUSTOMER_REVENUE_SQL = f"""WITH {JOINED_CTE}
+SELECT customer_id, customer_name, COUNT(*) AS sale_count, CAST(SUM(revenue) AS BIGINT) AS total_revenue
+FROM joined GROUP BY 1, 2
+ORDER BY total_revenue DESC NULLS LAST, customer_id, customer_name"""
+
+
+def premium_segment_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month, region and premium flag, the dashboard's segment view."""
+    return A.premium_segment_sales(_joined(spark, folder), T.prefecture_regions(spark, folder))
+
+
+PREMIUM_SEGMENT_SALES_SQL = f"""WITH {JOINED_CTE}
+SELECT CAST(date_trunc('month', {utc_date_sql('j.date_time')}) AS DATE) AS sales_month,
+       r.region_name, j.is_premium, COUNT(*) AS sale_count, CAST(SUM(j.revenue) AS BIGINT) AS total_revenue
+FROM joined j LEFT JOIN prefecture_regions r ON j.prefecture = r.prefecture
+WHERE j.revenue IS NOT NULL
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.jobs.analyses import TOP_PRODUCTS_BY_SEGMENT_SQL
 from ledgerline.jobs.sql_parts import joined_cte, utc_date_sql
 from ledgerline.operators import analyses as A
 from ledgerline.operators import compare
@@ -68,6 +69,33 @@ UNION ALL SELECT 'sales', 'OK', (SELECT COUNT(*) FROM sale_records)
 UNION ALL SELECT 'joined_sales', 'OK', (SELECT COUNT(*) FROM joined)"""
 
 
+_CREATED_TABLES = ("customers", "products", "sales")
+
+
+def create_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the dataset, then replace customers, products and sales with
+    empty typed tables. Per table: rows before and after, and the columns
+    the new table declares (the sales day partition stays hidden)."""
+    ds, _ = _bootstrapped(spark, folder)
+    # Three counts, taken before the old tables are dropped.
+    before = {r["table_name"]: r["row_count"] for r in ds.row_counts(_CREATED_TABLES).collect()}
+    build.create_tables(ds, _CREATED_TABLES)
+    report = spark.createDataFrame(
+        [(t, before[t], ",".join(ds.read(t).columns)) for t in _CREATED_TABLES],
+        "table_name string, rows_before bigint, column_names string",
+    )
+    after = ds.row_counts(_CREATED_TABLES).withColumnRenamed("row_count", "rows_after")
+    return report.join(after, "table_name").select("table_name", "rows_before", "rows_after", "column_names")
+
+
+CREATE_TABLE_SQL = """SELECT 'customers' AS table_name, (SELECT COUNT(*) FROM customer_master) AS rows_before,
+       0 AS rows_after, 'customer_id,customer_name,birthday,gender,prefecture,is_premium' AS column_names
+UNION ALL SELECT 'products', (SELECT COUNT(*) FROM product_master), 0,
+       'product_id,product_name,product_category,cost'
+UNION ALL SELECT 'sales', (SELECT COUNT(*) FROM sale_records), 0,
+       'order_id,date_time,log_source,payload,source_file'"""
+
+
 def dataset_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Create a namespace, load both masters into it, drop it with them."""
     steps = []
@@ -298,6 +326,18 @@ def refresh_all_results(spark: SparkSession, folder: str) -> DataFrame:
     return R.refresh_all(ds, R.dashboard_analyses(T.prefecture_regions(spark, folder)))
 
 
+def refresh_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace _result_top_products_by_segment with a full recompute from the
+    joined_sales table, twice (a rerun replaces, never appends)."""
+    ds, _ = _bootstrapped(spark, folder)
+    for _ in range(2):
+        out = R.refresh_result(ds, "top_products_by_segment", A.top_products_by_segment(ds.read("joined_sales")))
+    return out
+
+
+REFRESH_RESULT_SQL = TOP_PRODUCTS_BY_SEGMENT_SQL
+
+
 def latest_sale_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert sales by order_id, the latest feed file's version winning."""
     ds = Dataset.fresh(spark)

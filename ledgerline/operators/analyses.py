@@ -179,3 +179,52 @@ def late_arrival_profile(sales: DataFrame) -> DataFrame:
         )
         .orderBy("sales_date")
     )
+
+
+def customer_revenue(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sale count and revenue per customer over the sales that match both
+    masters, largest revenue first (ties by customer_id, then name).
+
+    The facts are summed per (customer_id, product_id) before any join, and
+    partially per task before that shuffle, so the joins and the final
+    grouping see at most one row per pair: a customer who owns a third of
+    all sales costs no more shuffle than any other. Joining the pair totals
+    repeats them once per matching master row, exactly as joining the sales
+    would, so the result equals the sums over the joined sales.
+    """
+    pairs = (
+        facts.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("customer_id", "product_id")
+        .agg(F.count(F.lit(1)).alias("sale_count"), F.sum("revenue").alias("revenue"))
+    )
+    matched = pairs.join(products.select("product_id"), "product_id").join(
+        customers.select("customer_id", "customer_name"), "customer_id"
+    )
+    return (
+        matched.groupBy("customer_id", "customer_name")
+        .agg(
+            F.sum("sale_count").cast("bigint").alias("sale_count"),
+            F.sum("revenue").cast("bigint").alias("total_revenue"),
+        )
+        .orderBy(F.desc_nulls_last("total_revenue"), "customer_id", "customer_name")
+    )
+
+
+def premium_segment_sales(joined: DataFrame, regions: DataFrame) -> DataFrame:
+    """Sale count and revenue per UTC sale month, region and premium flag,
+    ordered by month, region and flag. Rows with NULL revenue are skipped;
+    a prefecture missing from the lookup has a NULL region. The lookup holds
+    one row per prefecture, so joining it never repeats a sale and Spark
+    broadcasts it."""
+    month = F.trunc(utc_date("date_time"), "month")
+    rows = joined.where(F.col("revenue").isNotNull()).join(
+        regions.select("prefecture", "region_name"), "prefecture", "left"
+    )
+    return (
+        rows.groupBy(month.alias("sales_month"), F.col("region_name"), F.col("is_premium"))
+        .agg(
+            F.count(F.lit(1)).alias("sale_count"),
+            F.sum("revenue").cast("bigint").alias("total_revenue"),
+        )
+        .orderBy("sales_month", "region_name", "is_premium")
+    )

@@ -11,11 +11,54 @@ from pyspark.sql import functions as F
 from ledgerline.operators import compare
 from ledgerline.operators.sales import joined_sales
 from ledgerline.plans.dataset import Dataset, with_sale_day
-from ledgerline.schemas import REQUIRED_SALE_COLUMNS, SALE_COLUMNS
+from ledgerline.schemas import (
+    CUSTOMER_SCHEMA,
+    PRODUCT_SCHEMA,
+    REQUIRED_SALE_COLUMNS,
+    SALE_COLUMNS,
+    SALE_SCHEMA,
+)
 from ledgerline.sources import text
 
 MAINTAINED_TABLES = ("customers", "products", "sales", "joined_sales")
 
+# Declared schemas of the loaded tables.
+TABLE_SCHEMAS = {"customers": CUSTOMER_SCHEMA, "products": PRODUCT_SCHEMA, "sales": SALE_SCHEMA}
+
+
+def create_tables(ds: Dataset, tables: Sequence[str] = ("customers", "products", "sales")) -> None:
+    """Replace each table with an empty one of its declared schema and layout
+    (the sales table keeps its hidden day partition column)."""
+    frames = {}
+    for t in tables:
+        empty = ds.spark.createDataFrame([], TABLE_SCHEMAS[t])
+        frames[t] = with_sale_day(empty) if t == "sales" else empty
+    ds.replace_many(frames)
+
+
+def load_csv(ds: Dataset, path: str, table: str) -> DataFrame:
+    """Append CSV files with one header line to an existing table, fields
+    taken by position under the table's own schema. An empty field is NULL;
+    a line that does not fit the schema fails the load before anything is
+    appended. Returns the rows read from the files."""
+    if not ds.has(table):
+        raise RuntimeError(f"table {table} does not exist; create it before loading")
+    rows = text.read_csv(ds.spark, path, ds.read(table).schema)
+    ds.append(table, rows)
+    return rows
+
+
+def load_ndjson(ds: Dataset, path: str, table: str = "sales") -> DataFrame:
+    """Append sale NDJSON files (one envelope object per line, the payload
+    kept as JSON text) to an existing sales table. A missing order_id,
+    date_time or payload, or a malformed line, fails the load. Returns the
+    rows read from the files."""
+    if not ds.has(table):
+        raise RuntimeError(f"table {table} does not exist; create it before loading")
+    rows = require_columns(text.read_sales_ndjson(ds.spark, path).select(*SALE_COLUMNS))
+    ds.append(table, with_sale_day(rows))
+    return rows
+
 
 def require_columns(sales: DataFrame, required: Sequence[str] = REQUIRED_SALE_COLUMNS) -> DataFrame:
     """Fail the write of any row whose required column is NULL. A payload

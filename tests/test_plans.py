@@ -109,3 +109,69 @@ def test_hot_customer_is_split_when_masters_are_not_broadcast(spark):
                 spark.conf.set(k, v)
     assert len(rows) == expected == n
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_customer_revenue_sums_pairs_before_joining(spark, folder_small):
+    plan = _plan(analyses.customer_revenue(spark, folder_small))
+    tree = plan.split("\n\n")[0]
+    # The tree lists operators top-down: the aggregation per customer and
+    # product (with its partial step before the shuffle) sits below both joins.
+    below_joins = tree[tree.rindex("BroadcastHashJoin") :]
+    assert below_joins.count("HashAggregate") == 2 and "Exchange" in below_joins
+    assert tree.count("HashAggregate") == 4
+
+
+def test_customer_revenue_with_a_hot_customer_equals_brute_force(spark):
+    # Made-up rows: customer 1 owns a third of all sales, some revenues are
+    # NULL, customer 7 is listed twice and product 1003 is missing.
+    n = 3000
+    sales = spark.range(n).select(
+        F.col("id").alias("order_id"),
+        F.timestamp_seconds(F.lit(1_704_067_200) + F.col("id")).alias("date_time"),
+        F.lit(None).cast("string").alias("log_source"),
+        F.when(
+            F.col("id") % 11 == 0,
+            F.format_string(
+                '{"customer_id":%d,"product_id":%d,"revenue":null}',
+                F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 20 + 2),
+                F.col("id") % 5 + 1001,
+            ),
+        )
+        .otherwise(
+            F.format_string(
+                '{"customer_id":%d,"product_id":%d,"revenue":%d}',
+                F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 20 + 2),
+                F.col("id") % 5 + 1001,
+                F.col("id") % 97,
+            )
+        )
+        .alias("payload"),
+        F.lit("f").alias("source_file"),
+    )
+    customers = spark.range(1, 22).unionByName(spark.range(7, 8)).select(
+        F.col("id").alias("customer_id"),
+        F.concat(F.lit("c"), F.col("id").cast("string")).alias("customer_name"),
+        F.lit(None).cast("date").alias("birthday"),
+        F.lit("female").alias("gender"),
+        F.lit("東京都").alias("prefecture"),
+        F.lit(False).alias("is_premium"),
+    )
+    products = spark.createDataFrame(
+        [(1001, "a", "x", 1.0), (1002, "b", "x", 2.0), (1004, "d", "y", 1.5), (1005, "e", None, 3.0)],
+        "product_id bigint, product_name string, product_category string, cost double",
+    )
+    got = A.customer_revenue(S.sale_facts(sales), customers, products).collect()
+    joined = S.joined_sales(sales, customers, products)
+    brute = (
+        joined.groupBy("customer_id", "customer_name")
+        .agg(F.count(F.lit(1)).alias("sale_count"), F.sum("revenue").alias("total_revenue"))
+        .collect()
+    )
+    assert sorted(map(tuple, got)) == sorted(map(tuple, brute))
+    top = got[0]
+    assert top["customer_id"] == 1 and top["sale_count"] == sum(
+        1 for i in range(n) if i % 3 == 0 and i % 5 + 1001 != 1003
+    )
+    assert [r for r in got if r["customer_id"] == 7][0]["sale_count"] == 2 * sum(
+        1 for i in range(n) if i % 3 != 0 and i % 20 + 2 == 7 and i % 5 + 1001 != 1003
+    )
