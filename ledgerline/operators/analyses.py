@@ -67,7 +67,11 @@ def top_products_by_segment(
 
 def sales_detail(joined: DataFrame) -> DataFrame:
     """Sales with both names, actual revenue and list-price revenue
-    (cost x quantity), largest list-price revenue first."""
+    (cost x quantity), largest list-price revenue first.
+
+    Equal list-price revenues are ordered by order_id and date_time. Besides
+    making the order repeatable, the extra keys let the range partitioning of
+    the sort split a value that many sales share across tasks."""
     return (
         joined.where(
             F.col("customer_name").isNotNull()
@@ -83,7 +87,7 @@ def sales_detail(joined: DataFrame) -> DataFrame:
             "revenue",
             (F.col("cost") * F.col("quantity")).cast("double").alias("naive_revenue"),
         )
-        .orderBy(F.desc("naive_revenue"))
+        .orderBy(F.desc("naive_revenue"), "order_id", "date_time")
     )
 
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 _W = "_weight"
 
@@ -95,15 +96,15 @@ def changes_by_key(baseline: DataFrame, current: DataFrame, key: str) -> DataFra
     """Per key value whose rows differ: change ('added', 'removed' or
     'changed'), baseline_rows and current_rows.
 
-    Both sides are hash-partitioned on the key once; the per-row and the
-    per-key aggregations then run in the same partitions without another
-    shuffle. A NULL key is one key value like any other.
+    Rows are first counted per whole row, shuffled on every column, so the
+    rows of one key spread over many tasks; the per-key totals are then
+    aggregated partially in each task before a second, small shuffle on the
+    key. A key (or NULL, which is one key value like any other) holding a
+    third of all rows therefore never lands whole in one task.
     """
     columns = baseline.columns
-    stacked = (
-        baseline.select(*columns, F.lit(1).alias("_b"), F.lit(0).alias("_c"))
-        .unionByName(current.select(*columns, F.lit(0).alias("_b"), F.lit(1).alias("_c")))
-        .repartition(key)
+    stacked = baseline.select(*columns, F.lit(1).alias("_b"), F.lit(0).alias("_c")).unionByName(
+        current.select(*columns, F.lit(0).alias("_b"), F.lit(1).alias("_c"))
     )
     per_row = stacked.groupBy(*columns).agg(F.sum("_b").alias("_b"), F.sum("_c").alias("_c"))
     per_key = per_row.groupBy(key).agg(
@@ -127,3 +128,31 @@ def latest_snapshot(snapshots: DataFrame, columns: Sequence[str], at: str = "sna
     is a scalar subquery, so only that snapshot's rows are read after it."""
     newest = snapshots.agg(F.max(at)).scalar()
     return snapshots.where(F.col(at) == newest).select(*columns)
+
+
+_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+
+
+def with_position(df: DataFrame, name: str = "_pos") -> DataFrame:
+    """``df`` plus ``name``, the 1-based position of each row in its current
+    order (partition by partition, row by row), without moving any row.
+
+    Rows are tagged with their partition and index once and checkpointed,
+    so both uses below see the same tags. Each partition's offset comes from
+    the per-partition row counts, one small row per partition, which is
+    all that is broadcast.
+    """
+    tagged = df.select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        (F.monotonically_increasing_id() % F.lit(1 << _ROW_BITS)).alias("_idx"),
+    ).checkpoint(eager=True)
+    offsets = (
+        tagged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    )
+    return (
+        tagged.join(F.broadcast(offsets), "_part")
+        .select(*df.columns, (F.col("_offset") + F.col("_idx") + 1).alias(name))
+    )

@@ -22,9 +22,11 @@ def latest_sale_per_order(sales: DataFrame) -> DataFrame:
     exact repeats collapse and the choice never depends on row order.
 
     Planned as one shuffle on order_id and one sort within each partition,
-    keeping the first row of each order. (A ``max`` over a struct holding
-    text cannot use a hash map and would sort every row twice.) An order
-    has a handful of versions, so no large group is ever buffered.
+    keeping the first row of each order. Spark runs the same top-1 limit in
+    each task before the shuffle too, so an order re-sent millions of times
+    ships one row per task, and no large group is ever buffered. (A ``max``
+    over a struct holding text cannot use a hash map and would sort every
+    row twice.)
     """
     newest_first = Window.partitionBy("order_id").orderBy(
         F.desc("source_file"), F.desc("payload"), F.desc("date_time"), F.desc_nulls_last("log_source")

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.sql.window import Window
 
 from ledgerline.operators import compare
 
@@ -60,7 +59,7 @@ def _as_text(df: DataFrame) -> DataFrame:
 def _with_position(df: DataFrame, ordered: bool) -> DataFrame:
     if not ordered:
         return df
-    return df.withColumn("_pos", F.row_number().over(Window.orderBy(F.monotonically_increasing_id())))
+    return compare.with_position(df)
 
 
 def run_case(spark: SparkSession, case: GoldenCase) -> tuple:

@@ -96,3 +96,23 @@ def test_customer_upsert(spark):
     again = upsert.upsert_customers(merged, incoming)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
     assert merged.where(F.col("customer_id") == 1).count() == 1
+
+
+def test_with_position_numbers_rows_in_their_sorted_order(spark):
+    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v")).orderBy("v")
+    got = compare.with_position(df).collect()
+    assert [r["_pos"] for r in got] == list(range(1, 5001))
+    assert all(r["v"] == r["_pos"] - 1 for r in got)
+
+
+def test_ordered_golden_case_checks_order(spark):
+    from ledgerline.plans.golden import GoldenCase, run_cases
+
+    views = {"t": spark.createDataFrame([(2, "b"), (1, "a"), (3, None)], "k bigint, s string")}
+    cases = [
+        GoldenCase("in_order", "SELECT k, s FROM t ORDER BY k", "k,s\n1,a\n2,b\n3,\n", ordered=True),
+        GoldenCase("out_of_order", "SELECT k, s FROM t ORDER BY k DESC", "k,s\n1,a\n2,b\n3,\n", ordered=True),
+        GoldenCase("any_order", "SELECT k, s FROM t ORDER BY k DESC", "k,s\n1,a\n2,b\n3,\n"),
+    ]
+    got = {r["case_name"]: r["status"] for r in run_cases(spark, cases, views).collect()}
+    assert got == {"in_order": "match", "out_of_order": "mismatch", "any_order": "match"}

@@ -175,3 +175,19 @@ def test_customer_revenue_with_a_hot_customer_equals_brute_force(spark):
     assert [r for r in got if r["customer_id"] == 7][0]["sale_count"] == 2 * sum(
         1 for i in range(n) if i % 3 != 0 and i % 20 + 2 == 7 and i % 5 + 1001 != 1003
     )
+
+
+def test_order_dedup_limits_each_task_before_the_shuffle(spark, folder_small):
+    from ledgerline.operators import upsert as U
+
+    tree = _plan(U.latest_sale_per_order(T.sale_records(spark, folder_small))).split("\n\n")[0]
+    # Top-down: the top-1 limit appears both above and below the shuffle.
+    assert tree.count("WindowGroupLimit") == 2
+    assert tree.rindex("WindowGroupLimit") > tree.index("Exchange")
+
+
+def test_key_changes_aggregate_rows_before_shuffling_on_the_key(spark, folder_small):
+    from ledgerline.jobs import tables
+
+    tree = _plan(tables.customer_snapshot_changes(spark, folder_small)).split("\n\n")[0]
+    assert "RepartitionByExpression" not in tree and tree.count("HashAggregate") >= 4
