@@ -39,6 +39,7 @@ LAYOUTS: dict[str, Layout] = {
     "products": Layout(cluster_by=("product_id",)),
     "sales": Layout(partition_by=SALE_DAY, cluster_by=("order_id",)),
     "joined_sales": Layout(),
+    "sales_quarantine": Layout(partition_by="feed_file"),
 }
 
 
@@ -153,6 +154,40 @@ class Dataset:
         else:
             self._write(df, table, layout, "errorifexists")
 
+    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
+        """Replace exactly the partitions of a partitioned table that ``df``
+        has rows for, leaving every other partition untouched; creates the
+        table on first use. Rerunning with the same rows gives the same
+        table.
+
+        ``df`` may read the partitions it replaces: its rows are first
+        checkpointed to the shared checkpoint folder (only the rows of the
+        replaced partitions), which also frees the write from the lineage.
+        The new files go to a staging folder and are swapped in only once
+        all of them are complete."""
+        layout = layout_of(table)
+        if not layout.partition_by:
+            raise ValueError(f"table {table} is not partitioned")
+        if not self.has(table):
+            self._write(df, table, layout, "errorifexists")
+            return
+        rows = df.select(*self.raw(table).columns).checkpoint(eager=True)
+        if layout.cluster_by:
+            keys = [layout.partition_by, *layout.cluster_by]
+            rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        # insertInto takes the overwrite mode from the session, not from
+        # writer options; dynamic mode limits the overwrite to df's partitions.
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(mode_key, None)
+        self.spark.conf.set(mode_key, "dynamic")
+        try:
+            rows.write.insertInto(self.qualified(table), overwrite=True)
+        finally:
+            if previous is None:
+                self.spark.conf.unset(mode_key)
+            else:
+                self.spark.conf.set(mode_key, previous)
+
     def drop_table(self, table: str) -> bool:
         """Drop a table if present; returns whether it existed."""
         existed = self.has(table)

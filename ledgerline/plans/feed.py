@@ -6,27 +6,43 @@ from pyspark.sql import DataFrame
 
 from ledgerline.operators import contract as C
 from ledgerline.plans.dataset import Dataset, with_sale_day
-from ledgerline.schemas import REQUIRED_SALE_COLUMNS
+from ledgerline.schemas import REQUIRED_SALE_COLUMNS, SALE_DAY
 
 QUARANTINE = "sales_quarantine"
 LOADED_FILES = "sales_feed_files"
 
 
 def load_feed(ds: Dataset, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate raw feed lines, append accepted records to ``sales`` (by
-    day) and rejected lines to the quarantine table with their outcome.
-
-    Files already loaded (recorded in a load log) are skipped, so running
-    again on the same files adds nothing twice. Classification is one
-    map-only pass; the log check is an anti-join on file names.
-    Returns (accepted rows, quarantined lines) of this run, read back.
+    """Validate raw feed lines, add accepted records to ``sales`` (by day)
+    and rejected lines to the quarantine table (by feed file) with their
+    outcome.
+
+    A file counts as loaded once it is recorded in the load log, written
+    last; files already logged are skipped, so running again on the same
+    files adds nothing twice. A run that stopped before logging may have
+    left rows of its files behind, so each write replaces whole partitions:
+    every sale day the batch touches is rewritten as its rows from other
+    files plus the batch's rows, and each file's quarantine partition is
+    rewritten outright. Only the days and files of the batch are rewritten.
+    Classification is one map-only pass; the log check is an anti-join on
+    file names. Returns (accepted rows, quarantined lines) of this run,
+    read back.
     """
     if ds.has(LOADED_FILES):
         lines = lines.join(ds.read(LOADED_FILES), "feed_file", "left_anti")
     envelopes = C.envelope_records(C.classify_lines(lines)).drop("_record")
-    ds.append("sales", with_sale_day(C.accepted_sales(envelopes)))
-    ds.append(QUARANTINE, C.quarantined_lines(envelopes))
     files = lines.select("feed_file").distinct()
+    accepted = with_sale_day(C.accepted_sales(envelopes))
+    if ds.has("sales"):
+        days = accepted.select(SALE_DAY).distinct()
+        others = (
+            ds.raw("sales")
+            .join(days, SALE_DAY, "left_semi")
+            .join(files.withColumnRenamed("feed_file", "source_file"), "source_file", "left_anti")
+        )
+        accepted = others.unionByName(accepted)
+    ds.overwrite_partitions("sales", accepted)
+    ds.overwrite_partitions(QUARANTINE, C.quarantined_lines(envelopes))
     ds.append(LOADED_FILES, files)
     loaded = ds.read("sales").join(files.withColumnRenamed("feed_file", "source_file"), "source_file", "left_semi")
     quarantined = ds.read(QUARANTINE).join(files, "feed_file", "left_semi")

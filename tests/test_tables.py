@@ -140,3 +140,25 @@ def test_create_empty_table_with_layout(spark):
     assert ds.read("sales").count() == 0 and ds.read("sales").columns == SALE_SCHEMA.fieldNames()
     ds.create_empty("sales", schema, Layout(partition_by="sale_day"))
     assert ds.tables() == ["sales"]
+
+
+def test_feed_load_after_an_interrupted_run_adds_each_record_once(spark, built, folder_small):
+    from ledgerline.operators import contract as C
+
+    lines = T.sale_feed_lines(spark, folder_small)
+    base_sales = built.read("sales").count()
+    # An earlier run wrote its sales and quarantine rows, then stopped
+    # before recording its files in the load log.
+    envelopes = C.envelope_records(C.classify_lines(lines)).drop("_record")
+    built.overwrite_partitions(
+        "sales", built.raw("sales").unionByName(with_sale_day(C.accepted_sales(envelopes)))
+    )
+    built.overwrite_partitions(QUARANTINE, C.quarantined_lines(envelopes))
+    accepted, quarantined = load_feed(built, lines)
+    n_acc, n_q = accepted.count(), quarantined.count()
+    assert n_acc + n_q == lines.count()
+    assert built.read("sales").count() == base_sales + n_acc
+    assert built.read(QUARANTINE).count() == n_q
+    # Every sale from other files is still there, on touched days too.
+    feed_files = lines.select(F.col("feed_file").alias("source_file")).distinct()
+    assert built.read("sales").join(feed_files, "source_file", "left_anti").count() == base_sales
