@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.operators import contract as C
 from ledgerline.plans.dataset import Dataset, with_sale_day
@@ -33,15 +34,19 @@ def load_feed(ds: Dataset, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     envelopes = C.envelope_records(C.classify_lines(lines)).drop("_record")
     files = lines.select("feed_file").distinct()
     accepted = with_sale_day(C.accepted_sales(envelopes))
-    if ds.has("sales"):
-        days = accepted.select(SALE_DAY).distinct()
+    # The sale days of the batch: one value per calendar day, so the list is
+    # small whatever the row count. As literals they prune the partitions
+    # read below to those days; a join would scan the whole table.
+    touched = [r[0] for r in accepted.select(SALE_DAY).distinct().collect()]
+    if touched and ds.has("sales"):
         others = (
             ds.raw("sales")
-            .join(days, SALE_DAY, "left_semi")
+            .where(F.col(SALE_DAY).isin(touched))
             .join(files.withColumnRenamed("feed_file", "source_file"), "source_file", "left_anti")
         )
         accepted = others.unionByName(accepted)
-    ds.overwrite_partitions("sales", accepted)
+    if touched or not ds.has("sales"):
+        ds.overwrite_partitions("sales", accepted)
     ds.overwrite_partitions(QUARANTINE, C.quarantined_lines(envelopes))
     ds.append(LOADED_FILES, files)
     loaded = ds.read("sales").join(files.withColumnRenamed("feed_file", "source_file"), "source_file", "left_semi")
