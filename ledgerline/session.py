@@ -28,6 +28,35 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Target size of one shuffle partition when sizing shuffles from the input.
+SHUFFLE_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def input_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files below ``folder``, from the file system's
+    metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def size_shuffles(spark: SparkSession, total_bytes: int) -> int:
+    """Start every shuffle with enough partitions for ``total_bytes`` of
+    input at about 128 MiB each, never fewer than the session's
+    ``spark.sql.shuffle.partitions``. Adaptive execution then merges the
+    partitions a smaller stage does not need, so small jobs stay small,
+    while a 100 TB join or aggregation is not squeezed into a few hundred
+    spilling tasks. Returns the partition count set."""
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = -(-total_bytes // SHUFFLE_PARTITION_BYTES)
+    count = max(floor, min(wanted, MAX_SHUFFLE_PARTITIONS))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(count))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(SHUFFLE_PARTITION_BYTES))
+    return count
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -191,3 +191,24 @@ def test_key_changes_aggregate_rows_before_shuffling_on_the_key(spark, folder_sm
 
     tree = _plan(tables.customer_snapshot_changes(spark, folder_small)).split("\n\n")[0]
     assert "RepartitionByExpression" not in tree and tree.count("HashAggregate") >= 4
+
+
+def test_shuffles_are_sized_from_the_input(spark, folder_small):
+    from ledgerline.session import input_bytes, size_shuffles
+
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    keys = (key, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        assert input_bytes(spark, folder_small) > 0
+        floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert size_shuffles(spark, 1000) == floor
+        assert size_shuffles(spark, 100 * 2**40) == 100_000
+        assert size_shuffles(spark, 64 * 2**30) == max(floor, 512)
+        assert spark.conf.get(key) == str(max(floor, 512))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
