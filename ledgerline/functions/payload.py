@@ -30,6 +30,27 @@ def parse_payload(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
+def parse_single_object(text: Column | str) -> Column:
+    """VARIANT of ``text`` when the whole text is exactly one JSON object
+    (JSON whitespace around it allowed) without repeated keys, else NULL.
+
+    Spark's JSON parsers stop after the first complete value and ignore the
+    rest, so '{"a":1}}' or '{"a":1}{"b":2}' would pass a plain parse. The
+    text is therefore parsed as the first element of an array whose second
+    and last element is the MD5 digest of the text itself: trailing text
+    either breaks that array or changes its elements, and a text cannot
+    hold its own digest to forge the closing element. Still one parse.
+    """
+    text = _col(text)
+    digest = F.md5(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    closed = (F.try_variant_get(wrapped, "$[1]", "string") == digest) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    return F.when(closed & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
 def payload_field(variant: Column | str, key: str) -> Column:
     """The top-level value under ``key`` of a VARIANT, as a VARIANT (SQL
     NULL if absent, a VOID variant for JSON null)."""

@@ -100,3 +100,28 @@ def test_join_keeps_repeats_and_drops_unmatched(spark):
     assert orders == [1, 1, 2, 5, 5]
     facts = sale_facts(sales).where("order_id = 2").first()
     assert facts.customer_id == 7 and facts.revenue is None
+
+
+def test_single_object_parse_rejects_trailing_text(spark):
+    from ledgerline.functions.payload import parse_single_object
+
+    # Made-up lines: one JSON object each, or text that only starts like one.
+    cases = {
+        '{"a":1}': True,
+        ' \t{"a":{"b":[1,2]}}\r': True,
+        '{"a":"}"}': True,
+        '{"a":1}}': False,
+        '{"a":1} x': False,
+        '{"a":1}{"b":2}': False,
+        '{"a":1},{"b":2}': False,
+        '{"a":1}]': False,
+        '{"a":1}],[0': False,
+        '{"a":1,"a":2}': False,
+        '[{"a":1}]': False,
+        '"{}"': False,
+        "null": False,
+        "": False,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "line string")
+    got = {r["line"]: r["ok"] for r in df.select("line", parse_single_object("line").isNotNull().alias("ok")).collect()}
+    assert got == cases
