@@ -138,3 +138,18 @@ def test_golden_cases_of_the_dataset(spark, folder):
     assert set(got) == {"customer_1_name", "customer_1_profile", "joined_sales_without_product"}
     assert got["joined_sales_without_product"] == "match"
     assert set(got.values()) <= {"match", "mismatch"}
+
+
+def test_feed_refresh_equals_category_sales_over_sales_and_accepted_feed(spark, folder):
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators import analyses as A
+    from ledgerline.operators import sales as S
+
+    accepted = feeds.validated_feed_load(spark, folder).withColumn("source_file", F.lit("feed"))
+    sales = T.sale_records(spark, folder).unionByName(accepted)
+    expected = A.category_sales_by_date(
+        S.joined_sales(sales, T.customer_master(spark, folder), T.product_master(spark, folder))
+    )
+    got = feeds.feed_refresh(spark, folder)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
