@@ -12,7 +12,7 @@ typed instead of silently rounding or nulling it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -30,25 +30,30 @@ def parse_payload(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
-def parse_single_object(text: Column | str) -> Column:
-    """VARIANT of ``text`` when the whole text is exactly one JSON object
-    (JSON whitespace around it allowed) without repeated keys, else NULL.
+def with_single_object(df: DataFrame, text: str, name: str) -> DataFrame:
+    """``df`` plus column ``name``: the VARIANT of column ``text`` when the
+    whole text is exactly one JSON object (JSON whitespace around it
+    allowed) without repeated keys, else NULL.
 
     Spark's JSON parsers stop after the first complete value and ignore the
     rest, so '{"a":1}}' or '{"a":1}{"b":2}' would pass a plain parse. The
     text is therefore parsed as the first element of an array whose second
     and last element is the MD5 digest of the text itself: trailing text
     either breaks that array or changes its elements, and a text cannot
-    hold its own digest to forge the closing element. Still one parse.
+    hold its own digest to forge the closing element. The digest and the
+    parse are columns of their own, so each runs once per row.
     """
-    text = _col(text)
-    digest = F.md5(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    closed = (F.try_variant_get(wrapped, "$[1]", "string") == digest) & F.try_variant_get(
-        wrapped, "$[2]", "variant"
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(',"'), F.col("_digest"), F.lit('"]'))
+    staged = df.withColumn("_digest", F.md5(F.col(text))).withColumn("_wrapped", F.try_parse_json(wrapped))
+    first = F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")
+    closed = (F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == F.col("_digest")) & F.try_variant_get(
+        F.col("_wrapped"), "$[2]", "variant"
     ).isNull()
-    return F.when(closed & F.schema_of_variant(first).startswith("OBJECT"), first)
+    # A value whose text starts with '{' is an object; this avoids building
+    # the record's whole type description just to read its first word.
+    starts_object = F.regexp_extract(F.col(text), r"^[ \t\r\n]*(.)", 1) == "{"
+    single = F.when(closed & starts_object, first)
+    return staged.withColumn(name, single).drop("_digest", "_wrapped")
 
 
 def payload_field(variant: Column | str, key: str) -> Column:

@@ -103,7 +103,7 @@ def test_join_keeps_repeats_and_drops_unmatched(spark):
 
 
 def test_single_object_parse_rejects_trailing_text(spark):
-    from ledgerline.functions.payload import parse_single_object
+    from ledgerline.functions.payload import with_single_object
 
     # Made-up lines: one JSON object each, or text that only starts like one.
     cases = {
@@ -123,5 +123,7 @@ def test_single_object_parse_rejects_trailing_text(spark):
         "": False,
     }
     df = spark.createDataFrame([(k,) for k in cases], "line string")
-    got = {r["line"]: r["ok"] for r in df.select("line", parse_single_object("line").isNotNull().alias("ok")).collect()}
+    parsed = with_single_object(df, "line", "record")
+    assert parsed.columns == ["line", "record"]
+    got = {r["line"]: r["ok"] for r in parsed.select("line", F.col("record").isNotNull().alias("ok")).collect()}
     assert got == cases
