@@ -42,6 +42,7 @@ def drop_shared_lines(
         rows.select("id", F.explode(fingerprints).alias("key"))
         .where(F.col("key").isNotNull())
         .select("id", F.col("key.a").alias("a"), F.col("key.b").alias("b"))
+        .checkpoint()  # read twice below; cutting the texts costs far more
     )
     shared = (
         held.groupBy("a", "b")
