@@ -48,6 +48,7 @@ _DATE = "WARC-Date: 1970-01-01T00:00:00Z\r\n"
 _SAME_PAYLOAD = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"
 # Payloads of equal content are spread over so many keys when joined.
 SALTS = 32
+COMPRESSION = 4
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -83,15 +84,18 @@ class _WarcWriter(DataSourceArrowWriter):
         self.path = path.rstrip("/")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        name, stream = f"{uuid.uuid4().hex}.warc", None
+        name, stream = f"{uuid.uuid4().hex}.warc.gz", None
         storage, folder = _open(self.path)
         for batch in iterator:
             for row in batch.to_pylist():
                 if stream is None:
                     storage.create_dir(folder, recursive=True)
-                    stream = storage.open_output_stream(f"{folder}/{name}", buffer_size=1 << 20)
-                for part in (*_record(row), b"\r\n\r\n"):
-                    stream.write(part)
+                    stream = storage.open_output_stream(
+                        f"{folder}/{name}", compression=None, buffer_size=1 << 20
+                    )
+                head, content = _record(row)
+                # A member for each record, as archives usually have it.
+                stream.write(gzip.compress(head + content + b"\r\n\r\n", COMPRESSION))
         if stream is None:
             return _Written([])
         stream.close()
