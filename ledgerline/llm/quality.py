@@ -92,17 +92,21 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     tables = [counts.reshape((CLASSES,) * ORDER)]
     while tables[0].ndim > 1:
         tables.insert(0, (tables[0] > 0).sum(axis=0))
-    lower = np.full(CLASSES, 1 / CLASSES)
+    lower = np.full(CLASSES, 1 / CLASSES, dtype=np.float32)
     for table in tables:
         n1, n2, n3, n4 = (int((table == n).sum()) for n in (1, 2, 3, 4))
         y = n1 / (n1 + 2 * n2) if n1 else 0.5
         steps = [1 - 2 * y * n2 / n1 if n1 else 0.5, 2 - 3 * y * n3 / n2 if n2 else 1.0, 3 - 4 * y * n4 / n3 if n3 else 1.5]
         steps = [min(max(d, 0.1), 0.9 * (i + 1)) for i, d in enumerate(steps)]
-        discount = np.array([0.0, *steps])[np.minimum(table, 3)]
+        discount = np.array([0.0, *steps], dtype=np.float32)[np.minimum(table, 3)]
         total = table.sum(axis=-1, keepdims=True)
-        given_up = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        lower = (table - discount) / np.maximum(total, 1) + given_up * lower
-    return np.log(lower).ravel().astype(np.float32)
+        whole = np.maximum(total, 1).astype(np.float32)
+        given_up = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / whole, np.float32(1))
+        np.subtract(table, discount, out=discount, casting="unsafe")
+        discount /= whole
+        discount += given_up * lower
+        lower = discount
+    return np.log(lower, out=lower).ravel()
 
 
 def _score(model: np.ndarray, usual: float, prior: int):

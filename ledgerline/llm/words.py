@@ -21,7 +21,7 @@ _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240101)).integers(
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 
 # Bytes of text handled at once; bounds the temporary arrays of a task.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 # Words are runs of anything but ASCII white space.
 SPACED = np.ones(256, dtype=bool)
