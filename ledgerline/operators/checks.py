@@ -2,9 +2,9 @@
 
 A positive check passes when at least one row meets its condition, a
 negative check when none does. All checks of a suite are counted in one
-aggregation pass over the table. A check whose condition cannot even be
-resolved against the table is reported failed, never passed, and the
-others still run.
+aggregation pass over the table. A check that cannot be evaluated is reported
+failed, never passed, and the others still count: if the pass fails, each
+check is counted on its own.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -50,34 +51,27 @@ REPORT_SCHEMA = StructType(
 )
 
 
-def _resolvable(df: DataFrame, condition: str) -> bool:
+def _counts(df: DataFrame, checks: list[Check]) -> list[int | None]:
+    """Matching rows per check; None for a check that fails to run."""
+    if not checks:
+        return []
     try:
-        df.select(F.expr(condition)).schema
-        return True
-    except Exception:
-        return False
+        return list(df.agg(*[F.count_if(F.expr(c.condition)) for c in checks]).first())
+    except PySparkException:
+        if len(checks) == 1:
+            return [None]
+        return [_counts(df, [c])[0] for c in checks]
 
 
 def count_checks(df: DataFrame, checks: tuple[Check, ...] | list[Check]) -> DataFrame:
-    """Lazy report: check_name, kind, row_count, passed (one row per check).
-    Unresolvable checks have a NULL count and fail."""
-    good = [c for c in checks if _resolvable(df, c.condition)]
-    aggs = [F.count_if(F.expr(c.condition)).alias(f"c{i}") for i, c in enumerate(good)]
-    counts = df.agg(*aggs) if aggs else df.limit(0).agg(F.count(F.lit(1)).alias("_n"))
-    rows = []
-    for c in checks:
-        idx = good.index(c) if c in good else None
-        count = F.col(f"c{idx}").cast("bigint") if idx is not None else F.lit(None).cast("bigint")
-        passed = (count > 0) if c.positive else (count == 0)
-        rows.append(
-            F.struct(
-                F.lit(c.name).alias("check_name"),
-                F.lit(c.kind).alias("kind"),
-                count.alias("row_count"),
-                F.coalesce(passed, F.lit(False)).alias("passed"),
-            )
-        )
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """Report: check_name, kind, row_count, passed (one row per check). Checks
+    that cannot be evaluated have a NULL count and fail."""
+    counts = _counts(df, list(checks))
+    rows = [
+        (c.name, c.kind, n, n is not None and (n > 0 if c.positive else n == 0))
+        for c, n in zip(checks, counts, strict=True)
+    ]
+    return df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
 
 
 @dataclass

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,48 +13,67 @@ from ledgerline.plans.dataset import Dataset, with_sale_day
 from ledgerline.schemas import REQUIRED_SALE_COLUMNS, SALE_DAY
 
 QUARANTINE = "sales_quarantine"
-LOADED_FILES = "sales_feed_files"
+STARTED = "sales_feed_started"
+LOADED = "sales_feed_loaded"
+
+
+def _new_lines(ds: Dataset, lines: DataFrame) -> DataFrame:
+    """Lines beyond the last one loaded of their file, so a file that is sent
+    again with more lines adds just those."""
+    if not ds.has(LOADED):
+        return lines
+    done = ds.read(LOADED).groupBy("feed_file").agg(F.max("last_line").alias("_done"))
+    fresh = F.col("_done").isNull() | (F.col("line_no") > F.col("_done"))
+    return lines.join(done, "feed_file", "left").where(fresh).drop("_done")
+
+
+def _interrupted(ds: Dataset, files: DataFrame) -> bool:
+    """Whether an earlier load of these very lines began but did not end."""
+    if not ds.has(STARTED):
+        return False
+    begun = ds.read(STARTED).join(files, ["feed_file", "last_line"], "left_semi")
+    if ds.has(LOADED):
+        begun = begun.join(ds.read(LOADED), ["feed_file", "last_line"], "left_anti")
+    return not begun.isEmpty()
+
+
+def _without(rows: DataFrame, written: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that differ from all ``written`` ones in some of ``columns``."""
+    old, new = rows.alias("old"), written.select(*columns).distinct().alias("new")
+    same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in columns]
+    return old.join(new, reduce(and_, same), "left_anti")
 
 
 def load_feed(ds: Dataset, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate raw feed lines, add accepted records to ``sales`` (by day)
-    and rejected lines to the quarantine table (by feed file) with their
-    outcome.
-
-    A file counts as loaded once it is recorded in the load log, written
-    last; files already logged are skipped, so running again on the same
-    files adds nothing twice. A run that stopped before logging may have
-    left rows of its files behind, so each write replaces whole partitions:
-    every sale day the batch touches is rewritten as its rows from other
-    files plus the batch's rows, and each file's quarantine partition is
-    rewritten outright. Only the days and files of the batch are rewritten.
-    Classification is one map-only pass; the log check is an anti-join on
-    file names. Returns (accepted rows, quarantined lines) of this run,
-    read back.
+    """Validate raw feed lines, append accepted records to ``sales`` and
+    rejected lines, with their outcome, to the quarantine table.
+
+    Each file's last line is recorded before and after the tables are written.
+    Lines recorded as loaded are passed over, so running again on the same
+    files adds nothing twice. Only where a load began and did not end are the
+    sale days and files it touched rewritten, without the rows it left behind.
+    Returns (accepted rows, quarantined lines) of this run.
     """
-    if ds.has(LOADED_FILES):
-        lines = lines.join(ds.read(LOADED_FILES), "feed_file", "left_anti")
-    envelopes = C.envelope_records(C.classify_lines(lines)).drop("_record")
-    files = lines.select("feed_file").distinct()
-    accepted = with_sale_day(C.accepted_sales(envelopes))
-    # The sale days of the batch: one value per calendar day, so the list is
-    # small whatever the row count. As literals they prune the partitions
-    # read below to those days; a join would scan the whole table.
-    touched = [r[0] for r in accepted.select(SALE_DAY).distinct().collect()]
-    if touched and ds.has("sales"):
-        others = (
-            ds.raw("sales")
-            .where(F.col(SALE_DAY).isin(touched))
-            .join(files.withColumnRenamed("feed_file", "source_file"), "source_file", "left_anti")
-        )
-        accepted = others.unionByName(accepted)
-    if touched or not ds.has("sales"):
-        ds.overwrite_partitions("sales", accepted)
-    ds.overwrite_partitions(QUARANTINE, C.quarantined_lines(envelopes))
-    ds.append(LOADED_FILES, files)
-    loaded = ds.read("sales").join(files.withColumnRenamed("feed_file", "source_file"), "source_file", "left_semi")
-    quarantined = ds.read(QUARANTINE).join(files, "feed_file", "left_semi")
-    return loaded, quarantined
+    envelopes = C.envelope_records(C.classify_lines(_new_lines(ds, lines))).drop("_record").checkpoint()
+    files = envelopes.groupBy("feed_file").agg(F.max("line_no").alias("last_line")).checkpoint()
+    accepted, rejected = C.accepted_sales(envelopes), C.quarantined_lines(envelopes)
+    sales = with_sale_day(accepted)
+    repair = _interrupted(ds, files)
+    ds.append(STARTED, files)
+    if repair and ds.has("sales"):
+        # One value per calendar day; as literals they prune partitions.
+        days = [r[0] for r in sales.select(SALE_DAY).distinct().collect()]
+        kept = _without(ds.raw("sales").where(F.col(SALE_DAY).isin(days)), sales, sales.columns)
+        ds.overwrite_partitions("sales", kept.unionByName(sales))
+    else:
+        ds.append("sales", sales)
+    if repair and ds.has(QUARANTINE):
+        kept = _without(ds.raw(QUARANTINE).join(files, "feed_file", "left_semi"), rejected, ["feed_file", "line_no"])
+        ds.overwrite_partitions(QUARANTINE, kept.unionByName(rejected))
+    else:
+        ds.append(QUARANTINE, rejected)
+    ds.append(LOADED, files)
+    return accepted, rejected
 
 
 def required_column_gate(ds: Dataset, lines: DataFrame) -> DataFrame:
@@ -63,6 +85,3 @@ def required_column_gate(ds: Dataset, lines: DataFrame) -> DataFrame:
     if all(r.missing_rows == 0 for r in rows):
         load_feed(ds, lines)
     return ds.spark.createDataFrame(rows, "column_name string, missing_rows bigint")
-
-
-

@@ -86,7 +86,7 @@ def run_case(spark: SparkSession, case: GoldenCase) -> tuple:
             None,
         )
     except Exception as exc:  # a failing query fails its case only
-        return (case.name, "error", len(rows), None, None, None, str(exc).splitlines()[0][:500])
+        return (case.name, "error", len(rows), None, None, None, str(exc))
 
 
 def run_cases(

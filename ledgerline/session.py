@@ -30,7 +30,6 @@ def tune(spark: SparkSession) -> SparkSession:
 
 # Target size of one shuffle partition when sizing shuffles from the input.
 SHUFFLE_PARTITION_BYTES = 128 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def input_bytes(spark: SparkSession, folder: str) -> int:
@@ -51,7 +50,7 @@ def size_shuffles(spark: SparkSession, total_bytes: int) -> int:
     spilling tasks. Returns the partition count set."""
     floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     wanted = -(-total_bytes // SHUFFLE_PARTITION_BYTES)
-    count = max(floor, min(wanted, MAX_SHUFFLE_PARTITIONS))
+    count = max(floor, wanted)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(count))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(SHUFFLE_PARTITION_BYTES))
     return count

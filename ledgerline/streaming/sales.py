@@ -36,8 +36,10 @@ class StreamPaths:
 
 
 def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
-    """Parquet files arriving in ``landing``, oldest first."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files arriving in ``landing``, oldest first. Files that arrive
+    late are read however old they are; by default Spark passes over any that
+    is a week older than the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import build
 from ledgerline.plans.dataset import Dataset, with_sale_day
-from ledgerline.plans.feed import QUARANTINE, load_feed, required_column_gate
+from ledgerline.plans.feed import LOADED, QUARANTINE, load_feed, required_column_gate
 from ledgerline.sources import tables as T
 
 UTC = dt.timezone.utc
@@ -143,17 +143,12 @@ def test_create_empty_table_with_layout(spark):
 
 
 def test_feed_load_after_an_interrupted_run_adds_each_record_once(spark, built, folder_small):
-    from ledgerline.operators import contract as C
-
     lines = T.sale_feed_lines(spark, folder_small)
     base_sales = built.read("sales").count()
     # An earlier run wrote its sales and quarantine rows, then stopped
-    # before recording its files in the load log.
-    envelopes = C.envelope_records(C.classify_lines(lines)).drop("_record")
-    built.overwrite_partitions(
-        "sales", built.raw("sales").unionByName(with_sale_day(C.accepted_sales(envelopes)))
-    )
-    built.overwrite_partitions(QUARANTINE, C.quarantined_lines(envelopes))
+    # before recording its files as loaded.
+    load_feed(built, lines)
+    built.drop_table(LOADED)
     accepted, quarantined = load_feed(built, lines)
     n_acc, n_q = accepted.count(), quarantined.count()
     assert n_acc + n_q == lines.count()
@@ -162,3 +157,24 @@ def test_feed_load_after_an_interrupted_run_adds_each_record_once(spark, built,
     # Every sale from other files is still there, on touched days too.
     feed_files = lines.select(F.col("feed_file").alias("source_file")).distinct()
     assert built.read("sales").join(feed_files, "source_file", "left_anti").count() == base_sales
+
+
+def test_feed_files_sent_again_add_their_new_lines_and_keep_old_sales(spark):
+    """Feed lines made up for the test."""
+
+    def feed(*rows):
+        good = '{"order_id":%d,"date_time":"2024-01-02T03:04:05Z","log_source":"online","payload":{"order_id":%d}}'
+        return spark.createDataFrame(
+            [(f, n, good % (o, o) if o else "broken") for f, n, o in rows], "feed_file string, line_no bigint, line string"
+        )
+
+    ds = Dataset.fresh(spark)
+    build.create_tables(ds, ("sales",))
+    # A sale of the same day that came from a file of the same name.
+    earlier = [(1, dt.datetime(2024, 1, 2, tzinfo=UTC), None, "{}", "a")]
+    ds.append("sales", with_sale_day(spark.createDataFrame(earlier, ds.read("sales").schema)))
+    loads = [feed(("a", 1, 2), ("a", 2, None)), feed(("a", 1, 2), ("a", 2, None), ("a", 3, 3), ("a", 4, None)), feed(("b", 1, 4))]
+    got = [[frame.count() for frame in load_feed(ds, lines)] for lines in loads]
+    assert got == [[1, 1], [1, 1], [1, 0]]
+    assert sorted(r.order_id for r in ds.read("sales").collect()) == [1, 2, 3, 4]
+    assert ds.read(QUARANTINE).count() == 2
