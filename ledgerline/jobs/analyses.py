@@ -19,6 +19,12 @@ def _joined(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _revenue(spark: SparkSession, folder: str, by_day: bool = False) -> DataFrame:
+    return S.joined_revenue(
+        T.sale_records(spark, folder), T.customer_master(spark, folder), T.product_master(spark, folder), by_day
+    )
+
+
 def joined_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Build table joined_sales (replacing any previous one) and read it back."""
     ds = Dataset.fresh(spark)
@@ -31,7 +37,7 @@ JOINED_SALES_SQL = f"WITH {JOINED_CTE} SELECT * FROM joined"
 
 def category_sales_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per UTC day and product category, for the daily dashboard."""
-    return A.category_sales_by_date(_joined(spark, folder))
+    return A.category_sales_by_date(_revenue(spark, folder, by_day=True))
 
 
 CATEGORY_SALES_BY_DATE_SQL = f"""WITH {JOINED_CTE}
@@ -71,7 +77,7 @@ _KANTO_LIST = ", ".join(f"'{p}'" for p in KANTO_PREFECTURES)
 
 def top_products_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Products ranked by revenue from female customers in Kanto."""
-    return A.top_products_by_segment(_joined(spark, folder))
+    return A.top_products_by_segment(_revenue(spark, folder))
 
 
 TOP_PRODUCTS_BY_SEGMENT_SQL = f"""WITH {JOINED_CTE}
@@ -98,7 +104,7 @@ ORDER BY naive_revenue DESC"""
 
 def regional_gap(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 products whose Kanto revenue most exceeds their Kansai revenue."""
-    return A.regional_gap(_joined(spark, folder), T.prefecture_regions(spark, folder))
+    return A.regional_gap(_revenue(spark, folder), T.prefecture_regions(spark, folder))
 
 
 REGIONAL_GAP_SQL = f"""WITH {JOINED_CTE},
@@ -119,7 +125,7 @@ LIMIT 20"""
 
 def top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 products with the largest joined revenue."""
-    return A.top_products(_joined(spark, folder), 20)
+    return A.top_products(_revenue(spark, folder), 20)
 
 
 TOP_K_SQL = f"""WITH {JOINED_CTE}
@@ -228,7 +234,7 @@ ORDER BY total_revenue DESC NULLS LAST, customer_id, customer_name"""
 
 def premium_segment_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per month, region and premium flag, the dashboard's segment view."""
-    return A.premium_segment_sales(_joined(spark, folder), T.prefecture_regions(spark, folder))
+    return A.premium_segment_sales(_revenue(spark, folder, by_day=True), T.prefecture_regions(spark, folder))
 
 
 PREMIUM_SEGMENT_SALES_SQL = f"""WITH {JOINED_CTE}

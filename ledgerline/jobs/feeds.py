@@ -19,6 +19,11 @@ def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return C.validate_payloads(T.sale_feed_lines(spark, folder))
 
 
+def strict_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid sale lines whose payload time is not an RFC 3339 date-time."""
+    return C.badly_timed_lines(T.sale_feed_lines(spark, folder))
+
+
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of the contract check and one pass/fail verdict."""
     return C.validation_summary(C.classify_lines(T.sale_feed_lines(spark, folder)))

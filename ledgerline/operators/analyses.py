@@ -214,20 +214,19 @@ def customer_revenue(facts: DataFrame, customers: DataFrame, products: DataFrame
     )
 
 
-def premium_segment_sales(joined: DataFrame, regions: DataFrame) -> DataFrame:
+def premium_segment_sales(totals: DataFrame, regions: DataFrame) -> DataFrame:
     """Sale count and revenue per UTC sale month, region and premium flag,
-    ordered by month, region and flag. Rows with NULL revenue are skipped;
+    ordered by month, region and flag. ``totals`` are joined revenue totals of
+    each day with their ``sale_count``; sales with NULL revenue do not count;
     a prefecture missing from the lookup has a NULL region. The lookup holds
     one row per prefecture, so joining it never repeats a sale and Spark
     broadcasts it."""
     month = F.trunc(utc_date("date_time"), "month")
-    rows = joined.where(F.col("revenue").isNotNull()).join(
-        regions.select("prefecture", "region_name"), "prefecture", "left"
-    )
+    rows = totals.join(regions.select("prefecture", "region_name"), "prefecture", "left")
     return (
         rows.groupBy(month.alias("sales_month"), F.col("region_name"), F.col("is_premium"))
         .agg(
-            F.count(F.lit(1)).alias("sale_count"),
+            F.sum("sale_count").cast("bigint").alias("sale_count"),
             F.sum("revenue").cast("bigint").alias("total_revenue"),
         )
         .orderBy("sales_month", "region_name", "is_premium")

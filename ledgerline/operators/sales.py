@@ -12,8 +12,10 @@ from ledgerline.functions.payload import (
     parse_payload,
     scalar_text,
 )
+from ledgerline.functions.time import utc_date
 from ledgerline.schemas import JOINED_COLUMNS, PAYLOAD_FIELDS
 
+
 def with_parsed_payload(sales: DataFrame) -> DataFrame:
     """Add the payload parsed once into a VARIANT column ``_payload``."""
     return sales.withColumn("_payload", parse_payload("payload"))
@@ -94,6 +96,30 @@ def joined_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
+def joined_revenue(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, by_day: bool = False
+) -> DataFrame:
+    """Revenue totals joined to both masters, for analyses that only sum.
+
+    Sales are summed per customer and product, and per UTC day with
+    ``by_day``, before the joins, so these see one row per group however many
+    sales a customer has. A total then repeats for every matching master row,
+    as its sales would in :func:`joined_sales`. Rows have the master columns,
+    revenue, sale_count (sales with a revenue) and date_time, the first sale
+    of the group.
+    """
+    facts = sale_facts(sales).where(
+        F.col("revenue").isNotNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+    )
+    day = [utc_date("date_time").alias("_day")] if by_day else []
+    totals = facts.groupBy("customer_id", "product_id", *day).agg(
+        F.min("date_time").alias("date_time"),
+        F.sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("sale_count"),
+    )
+    return totals.drop("_day").join(customers, "customer_id").join(products, "product_id")
+
+
 def customer_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales joined to customers only, on the payload customer_id."""
     facts = sale_facts(sales).select("order_id", "customer_id")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from ledgerline.schemas import (
 )
 from ledgerline.sources import text
 
+_log = logging.getLogger(__name__)
+
 MAINTAINED_TABLES = ("customers", "products", "sales", "joined_sales")
 
 # Declared schemas of the loaded tables.
@@ -121,38 +125,25 @@ def regression_report(
     current: Mapping[str, DataFrame], baselines: Mapping[str, DataFrame | None]
 ) -> DataFrame:
     """Per table: status 'OK' when it equals its baseline as a multiset,
-    else 'ERROR', with removed_rows and added_rows. A missing baseline or a
-    different column list is an ERROR with NULL counts. Each table is
-    compared on its own, so one failure never hides another."""
+    else 'ERROR', with removed_rows and added_rows. A missing baseline, a
+    different column list or a comparison that fails is an ERROR with NULL
+    counts. Each table is compared in a query of its own, so one failure
+    never ends the others."""
     spark = next(iter(current.values())).sparkSession
-    parts = []
+    rows = []
     for name, df in current.items():
         base = baselines.get(name)
-        if base is None or base.columns != df.columns:
-            parts.append(
-                spark.range(1).select(
-                    F.lit(name).alias("table_name"),
-                    F.lit("ERROR").alias("status"),
-                    F.lit(None).cast("bigint").alias("removed_rows"),
-                    F.lit(None).cast("bigint").alias("added_rows"),
-                )
-            )
-            continue
-        totals = compare.diff_totals(base, df)
-        parts.append(
-            totals.select(
-                F.lit(name).alias("table_name"),
-                F.when((F.col("removed_rows") == 0) & (F.col("added_rows") == 0), F.lit("OK"))
-                .otherwise(F.lit("ERROR"))
-                .alias("status"),
-                "removed_rows",
-                "added_rows",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        removed = added = None
+        if base is not None and base.columns == df.columns:
+            try:
+                totals = compare.diff_totals(base, df).first()
+                removed, added = totals.removed_rows, totals.added_rows
+            except PySparkException as error:
+                _log.error("comparing table %s with its baseline failed: %s", name, error)
+        rows.append((name, "OK" if removed == 0 and added == 0 else "ERROR", removed, added))
+    return spark.createDataFrame(
+        rows, "table_name string, status string, removed_rows bigint, added_rows bigint"
+    )
 
 
 def backup(ds: Dataset, tables: Sequence[str] = MAINTAINED_TABLES) -> DataFrame:
