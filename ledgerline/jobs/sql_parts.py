@@ -41,7 +41,7 @@ def facts_cte(source: str = "sale_records") -> str:
 )"""
 
 
-def joined_cte(source: str = "sale_records") -> str:
+def joined_cte(source: str = "sale_records", customers: str = "customer_master") -> str:
     """Sale facts joined to both masters (15 columns) as ``joined``."""
     return f"""{facts_cte(source)},
 joined AS (
@@ -49,7 +49,7 @@ joined AS (
            c.customer_id, c.customer_name, c.birthday, c.gender, c.prefecture, c.is_premium,
            p.product_id, p.product_name, p.product_category, p.cost
     FROM facts f
-    JOIN customer_master c ON f.customer_id = c.customer_id
+    JOIN {customers} c ON f.customer_id = c.customer_id
     JOIN product_master p ON f.product_id = p.product_id
 )"""
 

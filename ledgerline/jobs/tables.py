@@ -20,6 +20,7 @@ from ledgerline.operators import upsert as U
 from ledgerline.plans import build
 from ledgerline.plans import refresh as R
 from ledgerline.plans.dataset import Dataset, with_sale_day
+from ledgerline.plans.deploy import deploy
 from ledgerline.schemas import CUSTOMER_COLUMNS, SALE_DAY
 from ledgerline.session import fresh_path
 from ledgerline.sources import tables as T
@@ -199,6 +200,58 @@ RESTORE_AS_OF_SQL = f"""SELECT {', '.join(CUSTOMER_COLUMNS)} FROM customer_snaps
 WHERE snapshot_at = (SELECT MAX(snapshot_at) FROM customer_snapshots
                      WHERE snapshot_at <= TIMESTAMPTZ '2024-02-15 00:00:00+00')"""
 
+def dataset_restore_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the dataset as it stood at every customer snapshot, build today's,
+    and restore all tables as of 2024-02-15 from what was saved."""
+    root = fresh_path(spark, "snapshots")
+    snapshots, sales = T.customer_snapshots(spark, folder), T.sale_records(spark, folder)
+    for (taken_at,) in snapshots.select("snapshot_at").distinct().collect():  # one row per snapshot
+        past = Dataset.fresh(spark)
+        build.bootstrap(
+            past,
+            snapshots.where(F.col("snapshot_at") == F.lit(taken_at)).select(*CUSTOMER_COLUMNS),
+            T.product_master(spark, folder),
+            sales.where(F.col("date_time") < F.lit(taken_at)),
+        )
+        build.snapshot(past, build.MAINTAINED_TABLES, build.snapshot_folder(root, taken_at), taken_at)
+        past.drop()
+    ds, _ = _bootstrapped(spark, folder)
+    return build.restore_dataset_as_of(ds, root, RESTORE_AS_OF)
+
+
+DATASET_RESTORE_AS_OF_SQL = f"""WITH chosen AS (
+    SELECT MAX(snapshot_at) AS taken_at FROM customer_snapshots
+    WHERE snapshot_at <= TIMESTAMPTZ '2024-02-15 00:00:00+00'
+),
+old_customers AS (SELECT * FROM customer_snapshots WHERE snapshot_at = (SELECT taken_at FROM chosen)),
+old_sales AS (SELECT * FROM sale_records WHERE date_time < (SELECT taken_at FROM chosen)),
+{joined_cte('old_sales', 'old_customers')}
+SELECT t.table_name, chosen.taken_at, t.row_count, TRUE AS matches_snapshot
+FROM chosen, (
+    SELECT 'customers' AS table_name, (SELECT COUNT(*) FROM old_customers) AS row_count
+    UNION ALL SELECT 'products', (SELECT COUNT(*) FROM product_master)
+    UNION ALL SELECT 'sales', (SELECT COUNT(*) FROM old_sales)
+    UNION ALL SELECT 'joined_sales', (SELECT COUNT(*) FROM joined)) t"""
+
+
+def guarded_deployment(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the new-customer files into the dataset behind a backup; keep the
+    change only if every check passes. Rows before and after per table."""
+    ds, _ = _bootstrapped(spark, folder)
+    incoming = X.parse_customer_lines(T.customer_csv_lines(spark, folder))
+
+    def merge_customers(ds: Dataset) -> None:
+        ds.replace("customers", U.upsert_customers(ds.read("customers"), incoming))
+        joined = S.joined_sales(ds.read("sales"), ds.read("customers"), ds.read("products"))
+        ds.replace("joined_sales", joined)
+
+    done = deploy(ds, merge_customers)
+    return spark.createDataFrame(
+        [(t, n, done.rows_after[t], done.outcome) for t, n in done.rows_before.items()],
+        "table_name string, rows_before bigint, rows_after bigint, outcome string",
+    )
+
+
 # Time stamped on the regression baseline.
 SNAPSHOT_TAKEN_AT = dt.datetime(2024, 4, 1, 5, 0, tzinfo=UTC)
 
@@ -206,7 +259,7 @@ SNAPSHOT_TAKEN_AT = dt.datetime(2024, 4, 1, 5, 0, tzinfo=UTC)
 def snapshot_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Save the four maintained tables as a baseline stamped with its time."""
     ds, _ = _bootstrapped(spark, folder)
-    location = f"{fresh_path(spark, 'snapshots')}/taken_at=20240401T050000Z"
+    location = build.snapshot_folder(fresh_path(spark, "snapshots"), SNAPSHOT_TAKEN_AT)
     return build.snapshot(ds, build.MAINTAINED_TABLES, location, SNAPSHOT_TAKEN_AT)
 
 

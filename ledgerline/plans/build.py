@@ -7,7 +7,7 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import compare
@@ -121,6 +121,54 @@ def snapshot(
     return out
 
 
+_TIME_FORMAT = "%Y%m%dT%H%M%S.%fZ"
+
+
+def snapshot_folder(root: str, taken_at: dt.datetime) -> str:
+    """Where the snapshot of one instant lies below ``root``."""
+    return f"{root.rstrip('/')}/taken_at={taken_at.astimezone(dt.timezone.utc):{_TIME_FORMAT}}"
+
+
+def saved_snapshots(
+    spark: SparkSession, root: str, tables: Sequence[str] = MAINTAINED_TABLES
+) -> dict[dt.datetime, str]:
+    """Folder by time of each snapshot below ``root`` that holds every table in
+    full, from the file system's listing."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, "taken_at=*")) or []:
+        path = status.getPath()
+        done = [fs.exists(jvm.org.apache.hadoop.fs.Path(path, f"{t}/_SUCCESS")) for t in tables]
+        if all(done):
+            time = dt.datetime.strptime(path.getName().removeprefix("taken_at="), _TIME_FORMAT)
+            found[time.replace(tzinfo=dt.timezone.utc)] = path.toString()
+    return found
+
+
+def restore_dataset_as_of(
+    ds: Dataset, root: str, ts: dt.datetime, tables: Sequence[str] = MAINTAINED_TABLES
+) -> DataFrame:
+    """Replace each table with its rows in the newest snapshot taken at or
+    before ``ts``; fails, changing nothing, when there is none. Returns
+    table_name, taken_at, row_count and matches_snapshot per table."""
+    usable = {time: path for time, path in saved_snapshots(ds.spark, root, tables).items() if time <= ts}
+    if not usable:
+        raise RuntimeError(f"no snapshot below {root} taken at or before {ts}")
+    taken_at = max(usable)
+    saved = {t: ds.spark.read.parquet(f"{usable[taken_at]}/{t}") for t in tables}
+    ds.replace_many({t: with_sale_day(df) if t == "sales" else df for t, df in saved.items()})
+    rows = []
+    for t, df in saved.items():
+        totals = compare.diff_totals(df, ds.read(t)).first()
+        same = totals.removed_rows == 0 and totals.added_rows == 0
+        rows.append((t, taken_at, totals.actual_rows, same))
+    return ds.spark.createDataFrame(
+        rows, "table_name string, taken_at timestamp, row_count bigint, matches_snapshot boolean"
+    )
+
+
 def regression_report(
     current: Mapping[str, DataFrame], baselines: Mapping[str, DataFrame | None]
 ) -> DataFrame:
