@@ -3,7 +3,8 @@
 Each task indexes the words of its own documents by position, so no posting
 list ever leaves its task. A passage is looked up from its rarest words: their
 postings, moved back by the word's place in the passage, are the only places
-where the passage can stand, and the other words' postings must agree there.
+where the passage can stand, and the other words' postings must agree there,
+exactly for phrases and within a few words for nearby matches.
 """
 
 from __future__ import annotations
@@ -103,6 +104,53 @@ def _find(items: _Items, words: np.ndarray, bounds: np.ndarray, window: int) ->
     return at[full] - need[full] + 1, at[full], item[owner[full]]
 
 
+def _near(items: _Items, counts: np.ndarray, window: int, slack: int):
+    """Add to each document's list the items of which all words of a window
+    stand within ``slack`` words of their place, seen from the rarest one."""
+    rarity = counts[np.searchsorted(items.terms, items.words)]
+    spans = []
+    for number, (start, end) in enumerate(zip(items.bounds[:-1], items.bounds[1:], strict=True)):
+        for first in range(start, max(end - window, start) + (end > start)):
+            size = min(window, end - first)
+            spans.append((number, first, size, int(np.argmin(rarity[first : first + size]))))
+    item, first, size, rarest = np.array(spans, dtype=np.int64).reshape(-1, 4).T
+    order = np.argsort(items.words[first + rarest], kind="stable")
+    item, first, size, rarest = item[order], first[order], size[order], rarest[order]
+    anchors = items.words[first + rarest]
+
+    def search(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        low = np.searchsorted(anchors, words, "left")
+        count = np.searchsorted(anchors, words, "right") - low
+        posted = np.flatnonzero(count)
+        span, owner = _spread(low[posted], count[posted])
+        begin = posted[owner] - rarest[span]
+        document = np.searchsorted(bounds, posted[owner], "right") - 1
+        for place in range(window):
+            open_ = place < size[span]
+            wanted = items.words[np.minimum(first[span] + place, len(items.words) - 1)]
+            met = ~open_
+            for shift in range(-slack, slack + 1):
+                at = begin + place + shift
+                inside = (at >= bounds[document]) & (at < bounds[document + 1])
+                met |= inside & (words[np.clip(at, 0, len(words) - 1)] == wanted)
+            span, begin, document = span[met], begin[met], document[met]
+        return np.unique(np.stack([document, item[span]]), axis=1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, found = batch.column("text"), batch.column("items").to_pylist()
+            for start, end in blocks(texts):
+                words, bounds = word_hashes(texts.slice(start, end - start), ALPHANUMERIC)
+                if len(words) and len(anchors):
+                    for d, i in search(words, bounds).T.tolist():
+                        found[start + d].append(items.ids[i])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), texts, pa.array(found, pa.list_(pa.string()))], ["id", "text", "items"]
+            )
+
+    return run
+
+
 def _mark(items: _Items, window: int, last_step: bool):
     """Add the hit stretches and the items found to each document's lists. The
     last step lets the texts go."""
@@ -154,6 +202,52 @@ def _read_items(benchmark: DataFrame, part: int, parts: int) -> _Items:
     return _Items(np.array(own.column("id").to_pylist(), dtype=object), words, bounds, np.unique(words))
 
 
+def _searches(rows: DataFrame, items: DataFrame) -> Iterator[tuple[_Items, np.ndarray, bool]]:
+    """The benchmark in blocks of bounded size: items, how often the corpus has
+    each of their words, and whether the block is the last."""
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-total // ITEM_BYTES) or 1
+    for part in range(parts):
+        block = _read_items(items, part, parts)
+        counts = np.ones(len(block.terms), np.int64)
+        if len(block.terms):
+            for term, n in rows.mapInArrow(_count_terms(block.terms), "term long, n long").groupBy("term").sum("n").collect():
+                counts[term] += n
+        yield block, counts, part == parts - 1
+
+
+def find_nearby_passages(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    slack: int = 3,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    item_id_column: str = "item_id",
+    item_text_column: str = "text",
+) -> DataFrame:
+    """Per document, the ``items`` of a benchmark that it holds nearly word for
+    word: every word of a window stands at most ``slack`` words from its place,
+    counted from the window's rarest word. Words may be swapped or a few put in
+    between, and one word may stand for two equal ones of the window; without
+    ``slack`` only exact phrases are found.
+
+    Windows, words, NULLs, empty tables and repeated ids are treated as in
+    :func:`find_benchmark_passages`. Returns the id and the item ids, sorted as
+    text, each once.
+    """
+    items = benchmark.select(
+        F.col(item_id_column).cast("string").alias("id"), F.coalesce(F.col(item_text_column), F.lit("")).alias("text")
+    )
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    found = rows.withColumn("items", F.array().cast("array<string>"))
+    schema = found.schema
+    for block, counts, _ in _searches(rows, items):
+        found = found.mapInArrow(_near(block, counts, window, slack), schema)
+    listed = F.array_sort(F.array_distinct(F.filter("items", lambda i: i.isNotNull())))
+    return found.select(F.col("id").alias(id_column), listed.alias("items"))
+
+
 def find_benchmark_passages(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -181,22 +275,17 @@ def find_benchmark_passages(
         F.col(item_id_column).cast("string").alias("id"), F.coalesce(F.col(item_text_column), F.lit("")).alias("text")
     )
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-total // ITEM_BYTES) or 1
     found = rows.select(
         "id", "text", F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<array<long>>").alias("hits"), F.array().cast("array<string>").alias("items"),
     )
     schema = found.schema
-    for part in range(parts):
-        block = _read_items(items, part, parts)
-        counts = np.ones(len(block.terms), np.int64)
-        if len(block.terms):
-            for term, n in rows.mapInArrow(_count_terms(block.terms), "term long, n long").groupBy("term").sum("n").collect():
-                counts[term] += n
+    steps = 0
+    for block, counts, last in _searches(rows, items):
         block.choose_anchors(counts, window)
-        found = found.mapInArrow(_mark(block, window, part == parts - 1), schema)
-    covered = F.when(F.lit(parts == 1), F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h[1] - h[0])).otherwise(
+        found = found.mapInArrow(_mark(block, window, last), schema)
+        steps += 1
+    covered = F.when(F.lit(steps == 1), F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h[1] - h[0])).otherwise(
         F.size(F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h[0], h[1] - 1))))).cast("long")
     )
     return found.select(
