@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import compare
 from ledgerline.operators.sales import joined_sales
-from ledgerline.plans.dataset import Dataset, with_sale_day
+from ledgerline.plans.dataset import Dataset, Layout, layout_of, with_sale_day
 from ledgerline.schemas import (
     CUSTOMER_SCHEMA,
     PRODUCT_SCHEMA,
@@ -194,10 +194,17 @@ def regression_report(
     )
 
 
+def _copy(ds: Dataset, names: Mapping[str, str]) -> None:
+    """Replace each key's table with a copy of its value's, file by file: rows
+    are already clustered, so they are neither shuffled nor sorted again."""
+    layouts = {new: Layout(partition_by=layout_of(old).partition_by) for new, old in names.items()}
+    ds.replace_many({new: ds.raw(old) for new, old in names.items()}, layouts)
+
+
 def backup(ds: Dataset, tables: Sequence[str] = MAINTAINED_TABLES) -> DataFrame:
     """Copy each table t to t_bak with t's layout, replacing older backups.
     Returns (table_name, row_count) per backup."""
-    ds.replace_many({f"{t}_bak": ds.raw(t) for t in tables})
+    _copy(ds, {f"{t}_bak": t for t in tables})
     return ds.row_counts([f"{t}_bak" for t in tables])
 
 
@@ -208,7 +215,7 @@ def restore(ds: Dataset, tables: Sequence[str] = MAINTAINED_TABLES) -> DataFrame
     missing = [t for t in tables if not ds.has(f"{t}_bak")]
     if missing:
         raise RuntimeError(f"no backup for: {missing}; nothing restored")
-    ds.replace_many({t: ds.raw(f"{t}_bak") for t in tables})
+    _copy(ds, {t: f"{t}_bak" for t in tables})
     parts = []
     for t in tables:
         totals = compare.diff_totals(ds.raw(f"{t}_bak"), ds.raw(t))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.jobs import insights, tables
 from ledgerline.operators import customers as C
 from ledgerline.operators.payload_profile import payload_key_profile
+from ledgerline.operators.recommendations import recommend_products
 from ledgerline.plans import build
 from ledgerline.plans.dataset import Dataset
 from ledgerline.plans.deploy import deploy
@@ -145,3 +146,19 @@ def test_guarded_customer_merge_reports_every_table(spark, folder_small):
     assert len({r.outcome for r in rows}) == 1
     if rows[0].outcome == "rolled_back":
         assert all(r.rows_before == r.rows_after for r in rows)
+
+
+def test_recommendations_follow_taste_and_leave_out_what_was_bought(spark):
+    # Two made-up tastes: even customers buy products 0-5, odd ones 10-15, each all but one.
+    bought = {c: {10 * (c % 2) + i for i in range(6) if i != c // 2 % 6} for c in range(24)}
+    rows = [(c, p) for c, ps in bought.items() for p in ps] * 2 + [(None, 1), (1, None), (99, 1), (1, 99)]
+    facts = spark.createDataFrame(rows, "customer_id bigint, product_id bigint")
+    customers = spark.createDataFrame([(c,) for c in [*range(25), 1, None]], "customer_id bigint")
+    products = spark.createDataFrame([(p,) for p in [*range(6), *range(10, 16), 1]], "product_id bigint")
+    got = {}
+    for r in recommend_products(facts, customers, products, count=3, factors=4).orderBy("place").collect():
+        got.setdefault(r.customer_id, []).append(r.product_id)
+    assert set(got) == set(range(25)) and all(len(set(ps)) == 3 for ps in got.values())
+    assert all(not bought[c] & set(got[c]) for c in bought)
+    assert all(got[c][0] // 10 == c % 2 for c in bought)
+    assert recommend_products(facts.limit(0), customers, products).isEmpty()
