@@ -409,9 +409,11 @@ def deduplicated_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Category sales by date after upserting sales by order."""
     ds = Dataset.fresh(spark)
     ds.replace("sales", with_sale_day(U.latest_sale_per_order(T.sale_records(spark, folder))))
-    joined = S.joined_sales(ds.read("sales"), T.customer_master(spark, folder), T.product_master(spark, folder))
-    R.refresh_result(ds, "category_sales_by_date", A.category_sales_by_date(joined))
-    return A.category_sales_by_date(joined)
+    totals = S.joined_revenue(
+        ds.read("sales"), T.customer_master(spark, folder), T.product_master(spark, folder), by_day=True
+    )
+    result = R.refresh_result(ds, "category_sales_by_date", A.category_sales_by_date(totals))
+    return result.orderBy("sales_date", "product_category")
 
 
 DEDUPLICATED_CATEGORY_SALES_SQL = f"""WITH deduped AS ({LATEST_SALE_PER_ORDER_SQL}),

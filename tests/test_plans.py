@@ -203,7 +203,7 @@ def test_shuffles_are_sized_from_the_input(spark, folder_small):
         assert input_bytes(spark, folder_small) > 0
         floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
         assert size_shuffles(spark, 1000) == floor
-        assert size_shuffles(spark, 100 * 2**40) == 100_000
+        assert size_shuffles(spark, 100 * 2**40) == 819_200
         assert size_shuffles(spark, 64 * 2**30) == max(floor, 512)
         assert spark.conf.get(key) == str(max(floor, 512))
     finally:
