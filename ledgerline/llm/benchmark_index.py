@@ -1,10 +1,12 @@
 """Finding benchmark passages in a corpus with a positional inverted index.
 
-Each task indexes the words of its own documents by position, so no posting
-list ever leaves its task. A passage is looked up from its rarest words: their
-postings, moved back by the word's place in the passage, are the only places
-where the passage can stand, and the other words' postings must agree there,
-exactly for phrases and within a few words for nearby matches.
+The index is a table with one row per document: its words sorted by term, each
+with its position. It is stored once and read for every search. A passage is
+looked up from its rarest words: their postings, moved back by the word's place
+in the passage, are the only places where the passage can stand, and the other
+words' postings must agree there, exactly for phrases and within a few words
+for nearby matches. As all postings of a document are stored together, no list
+of a frequent word gathers in one task.
 """
 
 from __future__ import annotations
@@ -17,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import ALPHANUMERIC, blocks, word_hashes
+from ledgerline.llm.words import ALPHANUMERIC, blocks, ranges, word_hashes
+from ledgerline.session import fresh_path
 
 # Test items looked up at once. A larger benchmark is searched in more steps,
 # so what each task holds stays bounded.
 ITEM_BYTES = 16 << 20
+# Postings a task searches at once; a longer document is searched whole.
+POSTINGS = 1 << 18
 
 
 @dataclass
@@ -57,33 +62,96 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts[owner] + np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner], owner
 
 
+def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's words and their positions, sorted by word, then position."""
+    for batch in batches:
+        texts, sizes = batch.column("text"), [np.zeros(1, np.int64)]
+        terms, positions = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for first, last in blocks(texts):
+            words, bounds = word_hashes(texts.slice(first, last - first), ALPHANUMERIC)
+            size = np.diff(bounds)
+            owner = np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((words, owner))
+            sizes.append(size)
+            terms.append(words[order])
+            positions.append(order - bounds[:-1][owner])
+        ends = pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("id"),
+                pa.ListArray.from_arrays(ends, pa.array(np.concatenate(terms).view(np.int64))),
+                pa.ListArray.from_arrays(ends, pa.array(np.concatenate(positions).astype(np.int32))),
+            ],
+            ["id", "terms", "positions"],
+        )
+
+
+def index_words(documents: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Write the positional index of all documents to ``path``, which must be
+    new and on shared storage, and return it: ``id``, ``terms`` (hashed words,
+    sorted) and ``positions`` (of the same words, from 0). A text without
+    words, NULL included, has empty lists."""
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    kind = documents.schema[id_column].dataType.simpleString()
+    rows.mapInArrow(_post, f"id {kind}, terms array<long>, positions array<int>").write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
+
+
+def _lists(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The postings of some neighbouring documents at a time: the number of the
+    first one, terms, places (positions counted through these documents) and
+    the place at which each document begins."""
+    offsets = batch.column("terms").offsets.to_numpy().astype(np.int64)
+    terms = batch.column("terms").values.to_numpy().view(np.uint64)
+    moved = batch.column("positions").offsets.to_numpy().astype(np.int64)
+    positions = batch.column("positions").values.to_numpy()
+    for first, last in ranges(offsets, POSTINGS):
+        bounds = offsets[first : last + 1] - offsets[first]
+        places = positions[moved[first] : moved[last]] + np.repeat(bounds[:-1], np.diff(bounds))
+        yield first, terms[offsets[first] : offsets[last]], places, bounds
+
+
+def _by_place(terms: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The term posted at every place."""
+    out = np.empty_like(terms)
+    out[places] = terms
+    return out
+
+
 def _count_terms(terms: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(terms), np.int64)
         for batch in batches:
-            texts = batch.column("text")
-            for first, last in blocks(texts):
-                words, _ = word_hashes(texts.slice(first, last - first), ALPHANUMERIC)
-                at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
-                counts += np.bincount(at[terms[at] == words], minlength=len(terms))
+            words = batch.column("terms").flatten().to_numpy().view(np.uint64)
+            at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
+            counts += np.bincount(at[terms[at] == words], minlength=len(terms))
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["term", "n"])
 
     return run
 
 
-def _find(items: _Items, words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _postings_of(wanted: np.ndarray, terms: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every posting of a word in the sorted array ``wanted``: where it
+    stands there, once for each equal one, and the place posted."""
+    low = np.searchsorted(wanted, terms, "left")
+    count = np.searchsorted(wanted, terms, "right") - low
+    met = np.flatnonzero(count)
+    which, owner = _spread(low[met], count[met])
+    return which, places[met][owner]
+
+
+def _find(
+    items: _Items, terms: np.ndarray, places: np.ndarray, bounds: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places (first and last word, inclusive) and item numbers of all windows
-    that occur in the documents ``words``."""
-    anchors = items.anchor_terms
-    low = np.searchsorted(anchors, words, "left")
-    count = np.searchsorted(anchors, words, "right") - low
-    posted = np.flatnonzero(count)
-    anchor, which = _spread(low[posted], count[posted])
+    that occur in the documents with these postings."""
+    anchor, posted = _postings_of(items.anchor_terms, terms, places)
+    words = _by_place(terms, places)
     # Where the whole item would begin; each place once.
     item = items.anchor_item[anchor]
-    begin = posted[which] - items.anchor_offset[anchor]
-    document = np.searchsorted(bounds, posted[which], "right") - 1
+    begin = posted - items.anchor_offset[anchor]
+    document = np.searchsorted(bounds, posted, "right") - 1
     place = np.unique(np.stack([document, item, begin]), axis=1)
     document, item, begin = place
     if not len(item):
@@ -118,13 +186,11 @@ def _near(items: _Items, counts: np.ndarray, window: int, slack: int):
     item, first, size, rarest = item[order], first[order], size[order], rarest[order]
     anchors = items.words[first + rarest]
 
-    def search(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        low = np.searchsorted(anchors, words, "left")
-        count = np.searchsorted(anchors, words, "right") - low
-        posted = np.flatnonzero(count)
-        span, owner = _spread(low[posted], count[posted])
-        begin = posted[owner] - rarest[span]
-        document = np.searchsorted(bounds, posted[owner], "right") - 1
+    def search(terms: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        span, posted = _postings_of(anchors, terms, places)
+        words = _by_place(terms, places)
+        begin = posted - rarest[span]
+        document = np.searchsorted(bounds, posted, "right") - 1
         for place in range(window):
             open_ = place < size[span]
             wanted = items.words[np.minimum(first[span] + place, len(items.words) - 1)]
@@ -138,14 +204,14 @@ def _near(items: _Items, counts: np.ndarray, window: int, slack: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = batch.column("text"), batch.column("items").to_pylist()
-            for start, end in blocks(texts):
-                words, bounds = word_hashes(texts.slice(start, end - start), ALPHANUMERIC)
-                if len(words) and len(anchors):
-                    for d, i in search(words, bounds).T.tolist():
+            found = batch.column("items").to_pylist()
+            for start, terms, places, bounds in _lists(batch):
+                if len(terms) and len(anchors):
+                    for d, i in search(terms, places, bounds).T.tolist():
                         found[start + d].append(items.ids[i])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), texts, pa.array(found, pa.list_(pa.string()))], ["id", "text", "items"]
+                [*(batch.column(c) for c in ("id", "terms", "positions")), pa.array(found, pa.list_(pa.string()))],
+                ["id", "terms", "positions", "items"],
             )
 
     return run
@@ -153,20 +219,17 @@ def _near(items: _Items, counts: np.ndarray, window: int, slack: int):
 
 def _mark(items: _Items, window: int, last_step: bool):
     """Add the hit stretches and the items found to each document's lists. The
-    last step lets the texts go."""
+    last step lets the postings go."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            n_words, hits, found = [], batch.column("hits").to_pylist(), batch.column("items").to_pylist()
-            for first, last in blocks(texts):
-                words, bounds = word_hashes(texts.slice(first, last - first), ALPHANUMERIC)
-                n_words.extend(np.diff(bounds).tolist())
-                start, end, item = _find(items, words, bounds, window)
+            hits, found = batch.column("hits").to_pylist(), batch.column("items").to_pylist()
+            for first, terms, places, bounds in _lists(batch):
+                start, end, item = _find(items, terms, places, bounds, window)
                 document = np.searchsorted(bounds, start, "right") - 1
                 for d, i in np.unique(np.stack([document, item]), axis=1).T.tolist():
                     found[first + d].append(items.ids[i])
-                change = np.zeros(len(words) + 1, np.int64)
+                change = np.zeros(len(terms) + 1, np.int64)
                 np.add.at(change, start, 1)
                 np.add.at(change, end + 1, -1)
                 covered = np.cumsum(change[:-1]) > 0
@@ -180,15 +243,16 @@ def _mark(items: _Items, window: int, last_step: bool):
                         if stop > a:
                             hits[first + d].append([a - int(bounds[d]), stop - int(bounds[d])])
                         a, d = max(stop, a), d + 1
+            postings = [batch.column(c) for c in ("terms", "positions")]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
-                    pa.nulls(len(texts), texts.type) if last_step else texts,
-                    pa.array(n_words, pa.int64()),
+                    *(pa.nulls(len(p), p.type) if last_step else p for p in postings),
+                    batch.column("n_words"),
                     pa.array(hits, pa.list_(pa.list_(pa.int64()))),
                     pa.array(found, pa.list_(pa.string())),
                 ],
-                ["id", "text", "n_words", "hits", "items"],
+                ["id", "terms", "positions", "n_words", "hits", "items"],
             )
 
     return run
@@ -202,7 +266,7 @@ def _read_items(benchmark: DataFrame, part: int, parts: int) -> _Items:
     return _Items(np.array(own.column("id").to_pylist(), dtype=object), words, bounds, np.unique(words))
 
 
-def _searches(rows: DataFrame, items: DataFrame) -> Iterator[tuple[_Items, np.ndarray, bool]]:
+def _searches(index: DataFrame, items: DataFrame) -> Iterator[tuple[_Items, np.ndarray, bool]]:
     """The benchmark in blocks of bounded size: items, how often the corpus has
     each of their words, and whether the block is the last."""
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -211,7 +275,7 @@ def _searches(rows: DataFrame, items: DataFrame) -> Iterator[tuple[_Items, np.nd
         block = _read_items(items, part, parts)
         counts = np.ones(len(block.terms), np.int64)
         if len(block.terms):
-            for term, n in rows.mapInArrow(_count_terms(block.terms), "term long, n long").groupBy("term").sum("n").collect():
+            for term, n in index.select("terms").mapInArrow(_count_terms(block.terms), "term long, n long").groupBy("term").sum("n").collect():
                 counts[term] += n
         yield block, counts, part == parts - 1
 
@@ -239,10 +303,10 @@ def find_nearby_passages(
     items = benchmark.select(
         F.col(item_id_column).cast("string").alias("id"), F.coalesce(F.col(item_text_column), F.lit("")).alias("text")
     )
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    found = rows.withColumn("items", F.array().cast("array<string>"))
+    index = index_words(documents, fresh_path(documents.sparkSession, "postings"), id_column, text_column)
+    found = index.withColumn("items", F.array().cast("array<string>"))
     schema = found.schema
-    for block, counts, _ in _searches(rows, items):
+    for block, counts, _ in _searches(index, items):
         found = found.mapInArrow(_near(block, counts, window, slack), schema)
     listed = F.array_sort(F.array_distinct(F.filter("items", lambda i: i.isNotNull())))
     return found.select(F.col("id").alias(id_column), listed.alias("items"))
@@ -274,14 +338,14 @@ def find_benchmark_passages(
     items = benchmark.select(
         F.col(item_id_column).cast("string").alias("id"), F.coalesce(F.col(item_text_column), F.lit("")).alias("text")
     )
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    found = rows.select(
-        "id", "text", F.lit(0).cast("long").alias("n_words"),
+    index = index_words(documents, fresh_path(documents.sparkSession, "postings"), id_column, text_column)
+    found = index.select(
+        "id", "terms", "positions", F.size("terms").cast("long").alias("n_words"),
         F.array().cast("array<array<long>>").alias("hits"), F.array().cast("array<string>").alias("items"),
     )
     schema = found.schema
     steps = 0
-    for block, counts, last in _searches(rows, items):
+    for block, counts, last in _searches(index, items):
         block.choose_anchors(counts, window)
         found = found.mapInArrow(_mark(block, window, last), schema)
         steps += 1

@@ -70,16 +70,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring items that take about ``size`` together; a
+    larger item is a range of its own."""
+    first, count = 0, len(offsets) - 1
+    while first < count:
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
+        last = min(max(last, first + 1), count)
+        yield first, last
+        first = last
+
+
 def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring texts with about BLOCK_BYTES bytes each; a
     longer text is a range of its own."""
-    _, offsets = text_bytes(texts)
-    first = 0
-    while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
-        last = min(max(last, first + 1), len(texts))
-        yield first, last
-        first = last
+    return ranges(text_bytes(texts)[1], BLOCK_BYTES)
 
 
 def word_hashes(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
