@@ -152,3 +152,69 @@ def mix_sources(
         .cast("long")
         .alias("taken"),
     )
+
+
+def mix_whole_documents(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    weights: tuple[float, ...] = (5, 2, 1),
+    total_share: float = 1.5,
+    max_repeat: int = 2,
+    shards: int = 1024,
+    seed: int = 17,
+) -> DataFrame:
+    """The rows of ``documents`` as often as a mix of all sources takes them.
+
+    Targets are those of :func:`mix_sources`. Every source gives whole passes
+    over its documents and then the first documents of a seeded order, so its
+    words differ from the target by half a document at most. The order runs
+    through ``shards`` parts; sums over whole parts tell where each begins, so
+    no task sees all documents of a source. The result is the same on every run.
+
+    Texts without words, NULL included, are left out. A NULL source is a source
+    of its own. Rows without an id, or that repeat one, count on their own.
+    """
+    source = F.col(source_column).cast("string")
+    rows = documents.withColumns(
+        {
+            "_size": word_count(F.col(text_column)),
+            "_order": F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)),
+            "_source": _never_null(source),
+        }
+    ).withColumn("_part", F.pmod("_order", F.lit(shards)))
+    parts = (
+        rows.groupBy(source.alias("source"), "_part").agg(F.sum("_size").alias("size")).where("size > 0").checkpoint()
+    )
+    earlier = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    targets = source_targets(parts, list(weights), total_share, max_repeat).select(
+        _never_null(F.col("source")).alias("_source"), "source_size", "target"
+    )
+    begins = (
+        parts.withColumn("_begin", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+        .select(_never_null(F.col("source")).alias("_source"), "_part", "_begin")
+        .join(targets, "_source")
+        .withColumn("_passes", F.floor(F.col("target") / F.col("source_size")).cast("int"))
+        .withColumn("_rest", F.col("target") - F.col("_passes") * F.col("source_size"))
+        .select("_source", "_part", "_begin", "_passes", "_rest")
+    )
+    before = (
+        Window.partitionBy("_source", "_part")
+        .orderBy("_order", id_column, text_column)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    middle = F.col("_begin") + F.col("_before") + F.col("_size") / 2
+    return (
+        rows.where("_size > 0")
+        .withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+        .join(begins, ["_source", "_part"])
+        .withColumn("_copies", F.col("_passes") + (middle <= F.col("_rest")).cast("int"))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+        .select(*[F.col(f"`{c}`") for c in documents.columns])
+    )
+
+
+def _never_null(source: Column) -> Column:
+    """A source as a key to join by; NULL differs from every text."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
