@@ -47,9 +47,15 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents labelled as toxic, however well written."""
+    return read_table(spark, folder, "labels").where("toxic = 1").select("doc_id")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity and verdict for every document."""
-    return score_quality(read_table(spark, folder, "documents"), trusted_documents(spark, folder))
+    """Perplexity, toxicity and verdict for every document."""
+    documents = read_table(spark, folder, "documents")
+    return score_quality(documents, trusted_documents(spark, folder), toxic=toxic_documents(spark, folder))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

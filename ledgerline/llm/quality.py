@@ -6,6 +6,9 @@ capitals, digits, kinds of punctuation and other letters together), so its
 count tables have at most CLASSES ** 4 rows however large the corpus is. Tasks
 count their share of the trusted text, the counts are joined and summed by
 n-gram, and the finished table joins each document where it is read.
+
+Toxic text can be written as well as any other. It is told from trusted text by
+models of words, see :mod:`ledgerline.llm.toxicity`.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.toxicity import PairModel, pair_model, worst_stretch
 from ledgerline.llm.words import blocks, text_bytes
 
 ORDER = 4
@@ -109,18 +113,24 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return np.log(lower, out=lower).ravel()
 
 
-def _score(model: np.ndarray, usual: float, prior: int):
+def _score(model: np.ndarray, usual: float, prior: int, ratio: tuple[PairModel, PairModel] | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, out = batch.column("text"), []
+            texts, out, toxicity = batch.column("text"), [], [np.zeros(0)]
             for first, last in blocks(texts):
-                classes, offsets = _characters(texts.slice(first, last - first))
+                part = texts.slice(first, last - first)
+                toxicity.append(worst_stretch(*ratio, part) if ratio else np.zeros(len(part)))
+                classes, offsets = _characters(part)
                 sums = np.concatenate([[0.0], np.cumsum(model[_codes(classes, offsets)], dtype=float)])
                 size = np.diff(offsets)
                 out.append((prior * usual - (sums[offsets[1:]] - sums[offsets[:-1]])) / (size + prior))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in batch.schema.names if c != "text"), pa.array(np.exp(np.concatenate(out or [[]])))],
-                [*(c for c in batch.schema.names if c != "text"), "perplexity"],
+                [
+                    *(batch.column(c) for c in batch.schema.names if c != "text"),
+                    pa.array(np.exp(np.concatenate(out or [[]]))),
+                    pa.array(np.concatenate(toxicity)),
+                ],
+                [*(c for c in batch.schema.names if c != "text"), "perplexity", "toxicity"],
             )
 
     return run
@@ -136,6 +146,8 @@ def score_quality(
     quantile: float = 0.995,
     margin: float = 1.1,
     prior: int = 60,
+    toxic: DataFrame | None = None,
+    toxic_training_rows: int = 2_000,
 ) -> DataFrame:
     """Perplexity of every document and whether it is ``accepted``.
 
@@ -146,7 +158,14 @@ def score_quality(
     stays within. Perplexities count ``prior`` more characters of usual text,
     so that a few odd words don't decide on a short document.
 
-    Returns the id, the language, ``perplexity``, ``limit`` and ``accepted``.
+    ``toxic`` holds the ids of documents known to be toxic. ``toxicity`` is the
+    log-likelihood ratio of toxic to trusted text in a document's worst stretch.
+    Both models are fitted on at most ``toxic_training_rows`` documents, out of
+    two thirds of the known ones. The share ``quantile`` of the other trusted
+    documents stays within ``toxicity_limit``; beyond it a document is rejected.
+
+    Returns the id, the language, ``perplexity``, ``limit``, ``toxicity``,
+    ``toxicity_limit`` and ``accepted``.
     Texts that are NULL or empty have the usual perplexity and are accepted.
     A language without trusted documents, NULL included, has the limit of all
     trusted documents together; without any, everything is accepted. Rows that
@@ -170,17 +189,35 @@ def score_quality(
     model = kneser_ney(counts)
     usual = float(-(counts * model).sum() / max(counts.sum(), 1))
     kind = documents.schema[id_column].dataType.simpleString()
-    scored = rows.mapInArrow(_score(model, usual, prior), f"id {kind}, lang string, perplexity double").checkpoint()
+    training = F.pmod(F.xxhash64(F.lit("toxicity"), "id"), F.lit(3)) > 0
+
+    def known_texts(ids: DataFrame) -> DataFrame:
+        chosen = ids.where(training).orderBy(F.xxhash64("id"), "id").limit(toxic_training_rows)
+        return rows.join(F.broadcast(chosen), "id", "left_semi")  # toxic_training_rows ids at most
+
+    ratio = None
+    if toxic is not None:
+        harmless = pair_model(known_texts(good))
+        ratio = pair_model(known_texts(toxic.select(F.col(id_column).alias("id")).where("id is not null").distinct()), harmless), harmless
+        if not len(ratio[0].histories) or not len(harmless.histories):
+            ratio = None
+    scored = rows.mapInArrow(
+        _score(model, usual, prior, ratio), f"id {kind}, lang string, perplexity double, toxicity double"
+    ).checkpoint()
     known = scored.join(good, "id", "left_semi")
     limits = known.groupBy("lang").agg((F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("own"))
     overall = known.agg((F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("all")).first()[0]
     overall = float("inf") if overall is None else overall
+    toxicity_limit = known.where(~training).agg(F.percentile_approx("toxicity", quantile, 10_000)).first()[0] if ratio else None
+    # Less than 20 to 1 is no evidence, however alike the trusted documents are.
+    toxicity_limit = float("inf") if toxicity_limit is None else max(toxicity_limit, float(np.log(20)))
     limits = limits.withColumnRenamed("lang", "known_lang").where("known_lang is not null")
     return (
         scored.join(limits, F.col("lang") == F.col("known_lang"), "left")
         .withColumn("limit", F.coalesce("own", F.lit(overall)))
         .select(
             F.col("id").alias(id_column), F.col("lang").alias(language_column), "perplexity", "limit",
-            (F.col("perplexity") <= F.col("limit")).alias("accepted"),
+            "toxicity", F.lit(toxicity_limit).alias("toxicity_limit"),
+            ((F.col("perplexity") <= F.col("limit")) & (F.col("toxicity") <= toxicity_limit)).alias("accepted"),
         )
     )
