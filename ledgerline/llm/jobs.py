@@ -7,18 +7,23 @@ returns one row per document, page or match.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import personal_data
 from ledgerline.llm.benchmark_index import find_benchmark_passages
+from ledgerline.llm.byte_pairs import decode_texts, encode_texts
 from ledgerline.llm.hamming_search import nearest_codes, sign_code
 from ledgerline.llm.language_model import score_texts
 from ledgerline.llm.line_dedup import drop_shared_lines
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.quality import score_quality
+from ledgerline.llm.resampling import resample
 from ledgerline.llm.sharding import shuffle_into_shards
+from ledgerline.llm.vector_codes import compress_vectors
 from ledgerline.llm.warc import read_archives, write_archives
 from ledgerline.session import fresh_path
 from ledgerline.sources.tables import read_table
@@ -131,3 +136,27 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without lines that others share."""
     kept = drop_shared_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-byte code for every embedding."""
+    return compress_vectors(read_table(spark, folder, "embeddings"), parts=8, entries=16, rounds=6)
+
+
+def document_tokens(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Number and digest of every document's tokens, and of the text they give
+    back. The rank file defaults to the multilingual one in TOKENIZER_DIR."""
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    tokens = encode_texts(documents, rank_file).drop("text")
+    return decode_texts(tokens, rank_file).select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
