@@ -81,15 +81,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in eight shards of a uniform shuffle."""
+    """Store all documents in eight shards of a uniform shuffle, a folder each,
+    and list every document's place."""
+    path = fresh_path(spark, "shards")
+    shuffle_into_shards(read_table(spark, folder, "documents"), shards=8).write.partitionBy("shard").parquet(path)
     text = F.coalesce(F.col("text"), F.lit(""))
-    documents = read_table(spark, folder, "documents").select(
+    return spark.read.parquet(path).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(documents, shards=8).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def _span_list(kinds: tuple[str, ...]) -> Column:

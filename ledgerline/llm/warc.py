@@ -104,7 +104,8 @@ class _WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[_Written | None]) -> None:
         storage, folder = _open(self.path)
         storage.create_dir(folder, recursive=True)
-        with storage.open_output_stream(f"{folder}/{_LIST}") as stream:
+        # A list of its own for each write, so that none hides an earlier one's files.
+        with storage.open_output_stream(f"{folder}/{_LIST}-{uuid.uuid4().hex}") as stream:
             stream.write("\n".join(name for m in messages if m for name in m.files).encode())
 
     def abort(self, messages: list[_Written | None]) -> None:
@@ -140,12 +141,13 @@ class _WarcReader(DataSourceReader):
         storage, path = _open(self.path)
         if storage.get_file_info(path).type == fs.FileType.File:
             return [_ArchiveFile(self.path)]
-        if storage.get_file_info(f"{path}/{_LIST}").type == fs.FileType.File:
-            with storage.open_input_stream(f"{path}/{_LIST}") as stream:
-                names = stream.read().decode().split()
-        else:
-            found = storage.get_file_info(fs.FileSelector(path))
-            names = [f.base_name for f in found if f.base_name.endswith((".warc", ".warc.gz"))]
+        found = [f.base_name for f in storage.get_file_info(fs.FileSelector(path))]
+        names = [name for name in found if name.endswith((".warc", ".warc.gz"))]
+        if lists := [name for name in found if name.startswith(_LIST)]:
+            names = []
+            for name in lists:
+                with storage.open_input_stream(f"{path}/{name}") as stream:
+                    names += stream.read().decode().split()
         return [_ArchiveFile(f"{self.path}/{name}") for name in sorted(names)]
 
     def read(self, partition: _ArchiveFile) -> Iterator[tuple]:
@@ -165,7 +167,9 @@ class _WarcReader(DataSourceReader):
                     before = stream.tell()
                     http = _read_headers(stream)
                     length -= stream.tell() - before
-                    size = int(http.get("content-length", length))
+                    stated = http.get("content-length", "")
+                    # Servers send odd values such as "4, 4"; the record's own length holds then.
+                    size = int(stated) if stated.isascii() and stated.isdigit() else length
                 if self.with_payload and row["record_type"] != "revisit":
                     payload = stream.read(length)
                 else:

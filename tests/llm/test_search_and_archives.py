@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import zlib
 
 import numpy as np
 
@@ -62,3 +63,31 @@ def test_foreign_archive(spark, tmp_path):
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record % b"warcinfo") + gzip.compress(record % b"metadata"))
     found = read_archives(spark, str(tmp_path))
     assert found.count() == 4 and found.where("record_type = 'resource'").first().payload == b"body"
+
+
+def test_archives_written_later_join_earlier_ones(spark):
+    path, schema = fresh_path(spark, "archives"), "page_id long, url string, html string"
+    for page in (1, 2):
+        write_archives(spark.createDataFrame([(page, "u", f"text {page}")], schema), path)
+    assert sorted(r.payload for r in read_archives(spark, path).collect()) == [b"text 1", b"text 2"]
+
+
+def test_an_odd_http_length_is_passed_over(spark, tmp_path):
+    """An archive made up for the test, with a repeated length."""
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 4, 4\r\n\r\nbody"
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: {len(http)}\r\n\r\n"
+    (tmp_path / "odd.warc").write_bytes(head.encode() + http + b"\r\n\r\n")
+    (record,) = read_archives(spark, str(tmp_path)).collect()
+    assert (record.payload, record.payload_length) == (b"body", 4)
+
+
+def test_shards_hold_whole_documents(spark, folder_small):
+    from ledgerline.llm.jobs import document_shards
+
+    documents = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder_small}/documents.parquet").collect()}
+    rows = document_shards(spark, folder_small).collect()
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {
+        i: (len(t.encode()) + 1, zlib.crc32(t.encode())) for i, t in documents.items()
+    }
+    slots = [sorted(r.slot for r in rows if r.shard == s) for s in range(8)]
+    assert all(s == list(range(len(s))) for s in slots) and max(map(len, slots)) - min(map(len, slots)) <= 1
