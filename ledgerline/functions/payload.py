@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # Pattern of an ISO 8601 instant with an explicit zone: 'Z' or +HH:MM.
 ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+_FINER_THAN_MICROS = r"(\.[0-9]{6})[0-9]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -122,9 +123,12 @@ def try_instant(text: Column) -> Column:
     """ISO 8601 instant with 'Z' or an offset to TIMESTAMP, else NULL.
 
     The zone in the text fixes the instant, so the result does not depend
-    on the session time zone. Fractions are kept to the microsecond.
+    on the session time zone. Fractions are kept to the microsecond; finer
+    digits are cut off.
     """
-    return F.try_to_timestamp(text, F.lit(ISO_INSTANT_PATTERN))
+    finer = text.rlike(_FINER_THAN_MICROS)  # rare, so most texts are not rewritten
+    micros = F.when(finer, F.regexp_replace(text, _FINER_THAN_MICROS, "$1")).otherwise(text)
+    return F.try_to_timestamp(micros, F.lit(ISO_INSTANT_PATTERN))
 
 
 def as_instant(text: Column, what: str = "value") -> Column:

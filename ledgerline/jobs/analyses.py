@@ -9,6 +9,7 @@ from ledgerline.jobs.sql_parts import FACTS_CTE, JOINED_CTE, utc_date_sql
 from ledgerline.operators import analyses as A
 from ledgerline.operators import sales as S
 from ledgerline.plans.dataset import Dataset
+from ledgerline.plans.refresh import latest_rows
 from ledgerline.schemas import KANTO_PREFECTURES
 from ledgerline.sources import tables as T
 
@@ -19,10 +20,9 @@ def _joined(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _revenue(spark: SparkSession, folder: str, by_day: bool = False) -> DataFrame:
-    return S.joined_revenue(
-        T.sale_records(spark, folder), T.customer_master(spark, folder), T.product_master(spark, folder), by_day
-    )
+def _revenue(spark: SparkSession, folder: str, *segment: str, by_day: bool = False) -> DataFrame:
+    sales, customers, products = T.sale_records(spark, folder), T.customer_master(spark, folder), T.product_master(spark, folder)
+    return S.joined_revenue(sales, customers, products, segment, by_day)
 
 
 def joined_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,10 +51,10 @@ ORDER BY 1, 2"""
 
 def latest_week(spark: SparkSession, folder: str) -> DataFrame:
     """Build joined_sales, then table latest_week_joined_sales from the seven
-    days before its newest row; read the latter back."""
+    days before its newest row, reading those days alone; read the latter back."""
     ds = Dataset.fresh(spark)
     ds.replace("joined_sales", _joined(spark, folder))
-    ds.replace("latest_week_joined_sales", A.latest_window(ds.read("joined_sales"), 7))
+    ds.replace("latest_week_joined_sales", latest_rows(ds, "joined_sales", 7))
     return ds.read("latest_week_joined_sales")
 
 
@@ -77,7 +77,7 @@ _KANTO_LIST = ", ".join(f"'{p}'" for p in KANTO_PREFECTURES)
 
 def top_products_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Products ranked by revenue from female customers in Kanto."""
-    return A.top_products_by_segment(_revenue(spark, folder))
+    return A.top_products_by_segment(_revenue(spark, folder, "prefecture", "gender"))
 
 
 TOP_PRODUCTS_BY_SEGMENT_SQL = f"""WITH {JOINED_CTE}
@@ -104,7 +104,7 @@ ORDER BY naive_revenue DESC"""
 
 def regional_gap(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 products whose Kanto revenue most exceeds their Kansai revenue."""
-    return A.regional_gap(_revenue(spark, folder), T.prefecture_regions(spark, folder))
+    return A.regional_gap(_revenue(spark, folder, "prefecture"), T.prefecture_regions(spark, folder))
 
 
 REGIONAL_GAP_SQL = f"""WITH {JOINED_CTE},
@@ -234,7 +234,9 @@ ORDER BY total_revenue DESC NULLS LAST, customer_id, customer_name"""
 
 def premium_segment_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per month, region and premium flag, the dashboard's segment view."""
-    return A.premium_segment_sales(_revenue(spark, folder, by_day=True), T.prefecture_regions(spark, folder))
+    return A.premium_segment_sales(
+        _revenue(spark, folder, "prefecture", "is_premium", by_day=True), T.prefecture_regions(spark, folder)
+    )
 
 
 PREMIUM_SEGMENT_SALES_SQL = f"""WITH {JOINED_CTE}

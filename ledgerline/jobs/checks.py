@@ -9,6 +9,8 @@ from ledgerline.jobs.sql_parts import joined_cte
 from ledgerline.operators import checks as K
 from ledgerline.operators import sales as S
 from ledgerline.plans import golden as G
+from ledgerline.plans.dataset import Dataset
+from ledgerline.plans.litmus import rebuild_if_sound, verify
 from ledgerline.plans.sql_steps import STEP_FOLDER, read_steps, run_steps
 from ledgerline.sources import tables as T
 
@@ -20,10 +22,9 @@ def _joined(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def litmus_test_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole litmus suite over the joined sales in one pass; fails the
-    run, after reporting every check, when any check fails."""
-    result = K.run_suite(spark, _joined(spark, folder), K.JOINED_SALES_LITMUS, raise_on_failure=True)
-    return result.report
+    """The whole litmus suite over the joined sales in one pass. Every check and
+    the totals are saved before a failed check fails the run."""
+    return verify(Dataset.fresh(spark), _joined(spark, folder), K.JOINED_SALES_LITMUS)
 
 
 _LITMUS_ROWS = "\nUNION ALL ".join(
@@ -34,6 +35,14 @@ _LITMUS_ROWS = "\nUNION ALL ".join(
 )
 LITMUS_TEST_RUN_SQL = f"WITH {joined_cte()}\n{_LITMUS_ROWS}"
 
+def checked_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Build joined_sales and publish it only if the litmus checks, counted
+    while it is written, all pass. Returns the report."""
+    return rebuild_if_sound(Dataset.fresh(spark), "joined_sales", _joined(spark, folder), K.JOINED_SALES_LITMUS)
+
+
+CHECKED_REBUILD_SQL = LITMUS_TEST_RUN_SQL
+
 POSITIVE_CHECKS = {c.name: c.condition for c in K.JOINED_SALES_LITMUS if c.positive}
 NEGATIVE_CHECKS = {c.name: c.condition for c in K.JOINED_SALES_LITMUS if not c.positive}
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import analyses as A
 from ledgerline.operators import contract as C
-from ledgerline.operators.sales import joined_sales
 from ledgerline.plans import build
 from ledgerline.plans.dataset import Dataset
 from ledgerline.plans.feed import load_feed, required_column_gate
@@ -60,5 +59,5 @@ def feed_refresh(spark: SparkSession, folder: str) -> DataFrame:
         ds, T.customer_master(spark, folder), T.product_master(spark, folder), T.sale_records(spark, folder)
     )
     load_feed(ds, T.sale_feed_lines(spark, folder))
-    ds.replace("joined_sales", joined_sales(ds.read("sales"), ds.read("customers"), ds.read("products")))
+    build.rebuild_joined_sales(ds)
     return refresh_result(ds, "category_sales_by_date", A.category_sales_by_date(ds.read("joined_sales")))

@@ -19,9 +19,9 @@ from ledgerline.operators import sales as S
 from ledgerline.operators import upsert as U
 from ledgerline.plans import build
 from ledgerline.plans import refresh as R
-from ledgerline.plans.dataset import Dataset, with_sale_day
+from ledgerline.plans.dataset import Dataset, Layout
 from ledgerline.plans.deploy import deploy
-from ledgerline.schemas import CUSTOMER_COLUMNS, SALE_DAY
+from ledgerline.schemas import CUSTOMER_COLUMNS, SALE_DAY, STORED_FACTS
 from ledgerline.session import fresh_path
 from ledgerline.sources import tables as T
 from ledgerline.sources import text as X
@@ -114,7 +114,7 @@ def dataset_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 def partition_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Write sales partitioned by UTC sale day; rows per day partition."""
     ds = Dataset.fresh(spark)
-    ds.replace("sales", with_sale_day(T.sale_records(spark, folder)))
+    ds.replace("sales", T.sale_records(spark, folder))
     return (
         ds.raw("sales")
         .groupBy(F.col(SALE_DAY).alias("sales_date"))
@@ -129,17 +129,29 @@ FROM sale_records GROUP BY 1"""
 def cluster_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Write sales by day, ordered by order_id within a day; read back."""
     ds = Dataset.fresh(spark)
-    ds.replace("sales", with_sale_day(T.sale_records(spark, folder)))
+    ds.replace("sales", T.sale_records(spark, folder))
     return ds.read("sales")
 
 
 CLUSTER_BY_KEY_SQL = "SELECT order_id, date_time, log_source, payload, source_file FROM sale_records"
 
 
+def cluster_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Write sales by day and, within a day, along a curve through order and
+    customer ids, so that looking up either skips most files. Returns each
+    file's rows and the range of both ids in it."""
+    ds = Dataset.fresh(spark)
+    keys = ("order_id", STORED_FACTS["customer_id"])
+    ds.replace("sales", T.sale_records(spark, folder), Layout(SALE_DAY, cluster_by=keys, interleaved=True))
+    ranges = [f(k).alias(f"{end}_{n}") for k, n in zip(keys, ("order_id", "customer_id")) for f, end in ((F.min, "first"), (F.max, "last"))]
+    files = ds.raw("sales").groupBy(SALE_DAY, F.col("_metadata.file_name").alias("file_name"))
+    return files.agg(F.count(F.lit(1)).alias("row_count"), *ranges)
+
+
 def create_table_as(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the sales table from a query over itself; read back."""
     ds = Dataset.fresh(spark)
-    ds.replace("sales", with_sale_day(T.sale_records(spark, folder)))
+    ds.replace("sales", T.sale_records(spark, folder))
     ds.replace("sales", ds.raw("sales").select("*"))
     return ds.read("sales")
 
@@ -242,8 +254,7 @@ def guarded_deployment(spark: SparkSession, folder: str) -> DataFrame:
 
     def merge_customers(ds: Dataset) -> None:
         ds.replace("customers", U.upsert_customers(ds.read("customers"), incoming))
-        joined = S.joined_sales(ds.read("sales"), ds.read("customers"), ds.read("products"))
-        ds.replace("joined_sales", joined)
+        build.rebuild_joined_sales(ds)
 
     done = deploy(ds, merge_customers)
     return spark.createDataFrame(
@@ -394,8 +405,8 @@ REFRESH_RESULT_SQL = TOP_PRODUCTS_BY_SEGMENT_SQL
 def latest_sale_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert sales by order_id, the latest feed file's version winning."""
     ds = Dataset.fresh(spark)
-    ds.replace("sales", with_sale_day(T.sale_records(spark, folder)))
-    ds.replace("sales", with_sale_day(U.latest_sale_per_order(ds.read("sales"))))
+    ds.replace("sales", T.sale_records(spark, folder))
+    ds.replace("sales", U.latest_sale_per_order(ds.read("sales")))
     return ds.read("sales")
 
 
@@ -408,9 +419,9 @@ LATEST_SALE_PER_ORDER_SQL = """SELECT order_id, date_time, log_source, payload,
 def deduplicated_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Category sales by date after upserting sales by order."""
     ds = Dataset.fresh(spark)
-    ds.replace("sales", with_sale_day(U.latest_sale_per_order(T.sale_records(spark, folder))))
+    ds.replace("sales", U.latest_sale_per_order(T.sale_records(spark, folder)))
     totals = S.joined_revenue(
-        ds.read("sales"), T.customer_master(spark, folder), T.product_master(spark, folder), by_day=True
+        ds.raw("sales"), T.customer_master(spark, folder), T.product_master(spark, folder), by_day=True
     )
     result = R.refresh_result(ds, "category_sales_by_date", A.category_sales_by_date(totals))
     return result.orderBy("sales_date", "product_category")

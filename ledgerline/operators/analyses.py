@@ -29,13 +29,6 @@ def latest_timestamp(joined: DataFrame) -> DataFrame:
     return joined.agg(F.max("date_time").alias("last_ts"))
 
 
-def latest_window(joined: DataFrame, days: int = 7) -> DataFrame:
-    """Rows within ``days`` x 24 hours before the newest row, both ends
-    included. The newest time is a scalar subquery of the same rows."""
-    last = joined.agg(F.max("date_time")).scalar()
-    return joined.where(F.col("date_time").between(minus_days(last, days), last))
-
-
 def window_counts(sales: DataFrame, days: int = 7) -> DataFrame:
     """One row: last_ts, window_start = last_ts - days and the number of rows
     in [window_start, last_ts]. The newest time is computed once."""
@@ -189,21 +182,19 @@ def customer_revenue(facts: DataFrame, customers: DataFrame, products: DataFrame
     """Sale count and revenue per customer over the sales that match both
     masters, largest revenue first (ties by customer_id, then name).
 
-    The facts are summed per (customer_id, product_id) before any join, and
-    partially per task before that shuffle, so the joins and the final
-    grouping see at most one row per pair: a customer who owns a third of
-    all sales costs no more shuffle than any other. Joining the pair totals
-    repeats them once per matching master row, exactly as joining the sales
-    would, so the result equals the sums over the joined sales.
+    Products enter as ids only, so Spark can broadcast them up to tens of
+    millions of products. Sales are then summed per customer within each task,
+    and customers are joined last: one who owns a third of all sales sends a
+    row per task. Joining totals repeats them once per matching master row,
+    exactly as joining the sales would.
     """
-    pairs = (
-        facts.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy("customer_id", "product_id")
+    sold = facts.select("customer_id", "product_id", "revenue").join(products.select("product_id"), "product_id")
+    totals = (
+        sold.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("sale_count"), F.sum("revenue").alias("revenue"))
     )
-    matched = pairs.join(products.select("product_id"), "product_id").join(
-        customers.select("customer_id", "customer_name"), "customer_id"
-    )
+    matched = totals.join(customers.select("customer_id", "customer_name"), "customer_id")
     return (
         matched.groupBy("customer_id", "customer_name")
         .agg(

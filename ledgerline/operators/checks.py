@@ -9,11 +9,11 @@ check is counted on its own.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -63,15 +63,17 @@ def _counts(df: DataFrame, checks: list[Check]) -> list[int | None]:
         return [_counts(df, [c])[0] for c in checks]
 
 
-def count_checks(df: DataFrame, checks: tuple[Check, ...] | list[Check]) -> DataFrame:
-    """Report: check_name, kind, row_count, passed (one row per check). Checks
-    that cannot be evaluated have a NULL count and fail."""
-    counts = _counts(df, list(checks))
-    rows = [
+def _report(counts: Sequence[int | None], checks: Sequence[Check]) -> list[tuple]:
+    return [
         (c.name, c.kind, n, n is not None and (n > 0 if c.positive else n == 0))
         for c, n in zip(checks, counts, strict=True)
     ]
-    return df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def count_checks(df: DataFrame, checks: tuple[Check, ...] | list[Check]) -> DataFrame:
+    """Report: check_name, kind, row_count, passed (one row per check). Checks
+    that cannot be evaluated have a NULL count and fail."""
+    return df.sparkSession.createDataFrame(_report(_counts(df, list(checks)), checks), REPORT_SCHEMA)
 
 
 @dataclass
@@ -85,18 +87,37 @@ class SuiteResult:
         return self.failed == 0
 
 
-def run_suite(spark: SparkSession, df: DataFrame, checks, raise_on_failure: bool = False) -> SuiteResult:
+def _result(spark: SparkSession, rows: Sequence[tuple]) -> SuiteResult:
+    passed = sum(1 for r in rows if r[-1])
+    return SuiteResult(spark.createDataFrame(rows, REPORT_SCHEMA), passed, len(rows) - passed)
+
+
+def run_suite(spark: SparkSession, df: DataFrame, checks: Sequence[Check]) -> SuiteResult:
     """Run a suite once (one pass over ``df``), keep the small report, and
-    give pass/fail totals. With ``raise_on_failure`` a failed check fails
-    the run after every check has been reported."""
-    rows = count_checks(df, checks).collect()  # one row per check
-    report = spark.createDataFrame(rows, REPORT_SCHEMA)
-    passed = sum(1 for r in rows if r.passed)
-    result = SuiteResult(report, passed, len(rows) - passed)
-    if raise_on_failure and not result.ok:
-        failed = [r.check_name for r in rows if not r.passed]
-        raise AssertionError(f"litmus checks failed: {failed}")
-    return result
+    give pass/fail totals."""
+    return _result(spark, [tuple(r) for r in count_checks(df, checks).collect()])  # one row per check
+
+
+class ObservedSuite:
+    """A suite that is counted while a table is written, so that its result
+    needs no second reading.
+
+    Pass the rows through :meth:`watch` after their last shuffle. There each
+    task is counted once, also if executors are lost and tasks run again. All
+    conditions must be valid for the table; one that fails stops the write."""
+
+    def __init__(self, checks: Sequence[Check]) -> None:
+        self.checks = list(checks)
+        self._counts = Observation()
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        counts = [F.count_if(F.expr(c.condition)).alias(f"check_{i}") for i, c in enumerate(self.checks)]
+        return df.observe(self._counts, *counts)
+
+    def result(self, spark: SparkSession) -> SuiteResult:
+        """The totals, once the write is done."""
+        counts = self._counts.get
+        return _result(spark, _report([counts[f"check_{i}"] for i in range(len(self.checks))], self.checks))
 
 
 def expect_counts(df: DataFrame, checks: Mapping[str, str], positive: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -73,6 +73,52 @@ def diff_totals(expected: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
+def differing_parts(expected: DataFrame, actual: DataFrame, part: Column, columns: Sequence[str] | None = None) -> DataFrame:
+    """Parts in which two tables differ as multisets: part, expected_rows and
+    actual_rows. ``part`` names the part of a row, such as its sale day.
+
+    Each side is reduced to a digest per part within its tasks: the row count
+    and the sums of two independent 64-bit hashes of the rows. So no row is
+    shuffled, whatever order or files it lies in. Equal parts have equal digests;
+    different ones agree by chance about once in 2^128.
+    """
+    columns = list(columns or expected.columns)
+
+    def digests(df: DataFrame, side: str) -> DataFrame:
+        values = [F.col(c) for c in columns]
+        nulls = F.array(*[c.isNull() for c in values])  # a hash passes over NULLs
+        return df.groupBy(part.alias("part")).agg(
+            F.lit(side).alias("side"),
+            F.count(F.lit(1)).alias("n"),
+            F.struct(
+                F.count(F.lit(1)).alias("n"),
+                F.sum(F.xxhash64(*values, nulls).cast("decimal(20,0)")).alias("one"),
+                F.sum(F.xxhash64(F.lit("other"), *values, nulls).cast("decimal(20,0)")).alias("other"),
+            ).alias("digest"),
+        )
+
+    both = digests(expected, "expected").unionByName(digests(actual, "actual")).groupBy("part")
+    sides = both.pivot("side", ["expected", "actual"]).agg(F.first("n").alias("n"), F.first("digest").alias("digest"))
+    return sides.where(~F.col("expected_digest").eqNullSafe(F.col("actual_digest"))).select(
+        "part",
+        F.coalesce("expected_n", F.lit(0)).alias("expected_rows"),
+        F.coalesce("actual_n", F.lit(0)).alias("actual_rows"),
+    )
+
+
+def changed_rows(expected: DataFrame, actual: DataFrame, part: Column) -> tuple[int, int]:
+    """How many rows were removed from and added to ``expected``. Rows are
+    compared only within parts whose digests differ."""
+    parts = [r.part for r in differing_parts(expected, actual, part).collect()]  # one row per part
+    if not parts:
+        return 0, 0
+    within = part.isin([p for p in parts if p is not None])
+    if None in parts:
+        within = F.coalesce(within, F.lit(False)) | part.isNull()
+    totals = diff_totals(expected.where(within), actual.where(within)).first()
+    return totals.removed_rows, totals.added_rows
+
+
 def golden_compare(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """One row: expected_rows, actual_rows, missing_rows (expected more often
     than present), extra_rows (the reverse) and passed (both 0 and the

@@ -16,20 +16,19 @@ def revenue_reconciliation(facts: DataFrame, customers: DataFrame, products: Dat
     dashboard's: sales without a customer or product, ids that a master lists
     several times, and products without a category.
 
-    Sales are summed per day, customer and product first. The masters enter as
-    counts per id, so no join repeats a row.
+    The masters enter as counts per id, so no join repeats a row, and rows this
+    narrow are broadcast up to millions of ids. Sales are then summed per day
+    within each task.
     """
-    totals = (
-        facts.where(F.col("revenue").isNotNull())
-        .groupBy(utc_date("date_time").alias("sales_date"), "customer_id", "product_id")
-        .agg(F.sum("revenue").alias("revenue"))
+    sold = facts.where(F.col("revenue").isNotNull()).select(
+        utc_date("date_time").alias("sales_date"), "customer_id", "product_id", "revenue"
     )
     buyers = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("c"))
     goods = products.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("p"), F.count_if(F.col("product_category").isNull()).alias("p_bare")
     )
     rows = (
-        totals.join(buyers, "customer_id", "left")
+        sold.join(buyers, "customer_id", "left")
         .join(goods, "product_id", "left")
         .fillna(0, subset=["c", "p", "p_bare"])
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from ledgerline.functions.payload import (
     scalar_text,
 )
 from ledgerline.functions.time import utc_date
-from ledgerline.schemas import JOINED_COLUMNS, PAYLOAD_FIELDS
+from ledgerline.schemas import FACT_KEYS, JOINED_COLUMNS, PAYLOAD_FIELDS, STORED_FACTS
 
 
 def with_parsed_payload(sales: DataFrame) -> DataFrame:
@@ -56,7 +58,16 @@ def typed_payloads(sales: DataFrame) -> DataFrame:
     )
 
 
-_FACT_KEYS = ("customer_id", "product_id", "quantity", "revenue", "is_proper")
+def with_stored_facts(sales: DataFrame) -> DataFrame:
+    """Sales rows plus the hidden columns that keep payload values typed."""
+    return _with_fields(sales, FACT_KEYS).select(
+        *sales.columns,
+        as_long(_text("customer_id"), "customer_id").alias(STORED_FACTS["customer_id"]),
+        as_long(_text("product_id"), "product_id").alias(STORED_FACTS["product_id"]),
+        as_long(_text("quantity"), "quantity").alias(STORED_FACTS["quantity"]),
+        as_long(_text("revenue"), "revenue").alias(STORED_FACTS["revenue"]),
+        as_boolean(_text("is_proper"), "is_proper").alias(STORED_FACTS["is_proper"]),
+    )
 
 
 def sale_facts(sales: DataFrame) -> DataFrame:
@@ -64,19 +75,12 @@ def sale_facts(sales: DataFrame) -> DataFrame:
     joins and analyses use: customer_id, product_id, quantity, revenue,
     is_proper.
 
-    The payload is parsed once, reading only these keys, in a projection
+    Rows of the stored sales table bring these values along. For other sales
+    the payload is parsed once, reading only these keys, in a projection
     below the joins so the joins see narrow rows.
     """
-    return _with_fields(sales, _FACT_KEYS).select(
-        "order_id",
-        "date_time",
-        "log_source",
-        as_long(_text("customer_id"), "customer_id").alias("customer_id"),
-        as_long(_text("product_id"), "product_id").alias("product_id"),
-        as_long(_text("quantity"), "quantity").alias("quantity"),
-        as_long(_text("revenue"), "revenue").alias("revenue"),
-        as_boolean(_text("is_proper"), "is_proper").alias("is_proper"),
-    )
+    typed = sales if set(STORED_FACTS.values()) <= set(sales.columns) else with_stored_facts(sales)
+    return typed.select("order_id", "date_time", "log_source", *[F.col(c).alias(key) for key, c in STORED_FACTS.items()])
 
 
 def joined_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -97,27 +101,38 @@ def joined_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 
 def joined_revenue(
-    sales: DataFrame, customers: DataFrame, products: DataFrame, by_day: bool = False
+    sales: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    segment: Sequence[str] = (),
+    by_day: bool = False,
 ) -> DataFrame:
     """Revenue totals joined to both masters, for analyses that only sum.
 
-    Sales are summed per customer and product, and per UTC day with
-    ``by_day``, before the joins, so these see one row per group however many
-    sales a customer has. A total then repeats for every matching master row,
-    as its sales would in :func:`joined_sales`. Rows have the master columns,
-    revenue, sale_count (sales with a revenue) and date_time, the first sale
-    of the group.
+    Sales first meet the customers' ids and the ``segment`` columns: rows this
+    narrow are broadcast long after whole customers no longer are, and the sales
+    stay where they are read. They are then summed per product and segment, and
+    per UTC day with ``by_day``, so few rows are shuffled and joined to the
+    products. Where even narrow customers are too large, Spark joins by sorting
+    and splits the partition of a hot customer.
+
+    A total repeats for every matching master row, as its sales would in
+    :func:`joined_sales`. Rows have the segment and product columns, revenue,
+    sale_count (sales with a revenue) and date_time, the group's first sale.
     """
     facts = sale_facts(sales).where(
         F.col("revenue").isNotNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
     )
     day = [utc_date("date_time").alias("_day")] if by_day else []
-    totals = facts.groupBy("customer_id", "product_id", *day).agg(
+    bought = facts.select("customer_id", "product_id", "date_time", "revenue").join(
+        customers.select("customer_id", *segment), "customer_id"
+    )
+    totals = bought.groupBy("product_id", *segment, *day).agg(
         F.min("date_time").alias("date_time"),
         F.sum("revenue").alias("revenue"),
         F.count(F.lit(1)).alias("sale_count"),
     )
-    return totals.drop("_day").join(customers, "customer_id").join(products, "product_id")
+    return totals.drop("_day").join(products, "product_id")
 
 
 def customer_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:

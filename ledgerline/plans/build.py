@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.time import utc_date
 from ledgerline.operators import compare
 from ledgerline.operators.sales import joined_sales
-from ledgerline.plans.dataset import Dataset, Layout, layout_of, with_sale_day
+from ledgerline.plans.dataset import Dataset, Layout, layout_of
 from ledgerline.schemas import (
     CUSTOMER_SCHEMA,
     PRODUCT_SCHEMA,
@@ -31,13 +32,8 @@ TABLE_SCHEMAS = {"customers": CUSTOMER_SCHEMA, "products": PRODUCT_SCHEMA, "sale
 
 
 def create_tables(ds: Dataset, tables: Sequence[str] = ("customers", "products", "sales")) -> None:
-    """Replace each table with an empty one of its declared schema and layout
-    (the sales table keeps its hidden day partition column)."""
-    frames = {}
-    for t in tables:
-        empty = ds.spark.createDataFrame([], TABLE_SCHEMAS[t])
-        frames[t] = with_sale_day(empty) if t == "sales" else empty
-    ds.replace_many(frames)
+    """Replace each table with an empty one of its declared schema and layout."""
+    ds.replace_many({t: ds.spark.createDataFrame([], TABLE_SCHEMAS[t]) for t in tables})
 
 
 def load_csv(ds: Dataset, path: str, table: str) -> DataFrame:
@@ -60,7 +56,7 @@ def load_ndjson(ds: Dataset, path: str, table: str = "sales") -> DataFrame:
     if not ds.has(table):
         raise RuntimeError(f"table {table} does not exist; create it before loading")
     rows = require_columns(text.read_sales_ndjson(ds.spark, path).select(*SALE_COLUMNS))
-    ds.append(table, with_sale_day(rows))
+    ds.append(table, rows)
     return rows
 
 
@@ -80,6 +76,12 @@ def require_columns(sales: DataFrame, required: Sequence[str] = REQUIRED_SALE_CO
     return sales.select(*guarded)
 
 
+def rebuild_joined_sales(ds: Dataset) -> None:
+    """Replace joined_sales with the join of the dataset's present tables. The
+    sales table keeps payload values typed, so no payload is read."""
+    ds.replace("joined_sales", joined_sales(ds.raw("sales"), ds.read("customers"), ds.read("products")))
+
+
 def bootstrap(
     ds: Dataset, customers: DataFrame, products: DataFrame, sales: DataFrame
 ) -> DataFrame:
@@ -91,12 +93,10 @@ def bootstrap(
         {
             "customers": customers,
             "products": products,
-            "sales": with_sale_day(require_columns(sales.select(*SALE_COLUMNS))),
+            "sales": require_columns(sales.select(*SALE_COLUMNS)),
         }
     )
-    ds.replace(
-        "joined_sales", joined_sales(ds.read("sales"), ds.read("customers"), ds.read("products"))
-    )
+    rebuild_joined_sales(ds)
     return ds.row_counts(MAINTAINED_TABLES)
 
 
@@ -158,7 +158,7 @@ def restore_dataset_as_of(
         raise RuntimeError(f"no snapshot below {root} taken at or before {ts}")
     taken_at = max(usable)
     saved = {t: ds.spark.read.parquet(f"{usable[taken_at]}/{t}") for t in tables}
-    ds.replace_many({t: with_sale_day(df) if t == "sales" else df for t, df in saved.items()})
+    ds.replace_many(saved)
     rows = []
     for t, df in saved.items():
         totals = compare.diff_totals(df, ds.read(t)).first()
@@ -176,7 +176,8 @@ def regression_report(
     else 'ERROR', with removed_rows and added_rows. A missing baseline, a
     different column list or a comparison that fails is an ERROR with NULL
     counts. Each table is compared in a query of its own, so one failure
-    never ends the others."""
+    never ends the others. Tables with a date_time are compared day by day, and
+    rows only on days whose digests differ."""
     spark = next(iter(current.values())).sparkSession
     rows = []
     for name, df in current.items():
@@ -184,8 +185,8 @@ def regression_report(
         removed = added = None
         if base is not None and base.columns == df.columns:
             try:
-                totals = compare.diff_totals(base, df).first()
-                removed, added = totals.removed_rows, totals.added_rows
+                day = utc_date("date_time") if "date_time" in df.columns else F.lit("all")
+                removed, added = compare.changed_rows(base, df, day)
             except PySparkException as error:
                 _log.error("comparing table %s with its baseline failed: %s", name, error)
         rows.append((name, "OK" if removed == 0 and added == 0 else "ERROR", removed, added))

@@ -1,35 +1,45 @@
 """A dataset: a catalog namespace whose tables live under a shared folder.
 
-Tables are written with ``saveAsTable`` and read with ``spark.table``. A
-replacement is staged: the new rows are written to a staging table first,
-and only once that write has succeeded is the old table swapped out. A
-failed query therefore leaves the old table readable and whole, and a
+A table's name is a view of the stored table that holds its rows at present.
+A replacement is written to a stored table of its own first, and only once
+that has succeeded does the name move to it, in one step of the catalog. A
+failed or stopped job therefore leaves a complete table under every name, and a
 query may read the very table it replaces.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.functions.time import utc_date
-from ledgerline.schemas import SALE_COLUMNS, SALE_DAY
+from ledgerline.functions.time import in_days, utc_date
+from ledgerline.operators.sales import with_stored_facts
+from ledgerline.operators.space_curve import with_curve_position
+from ledgerline.schemas import HIDDEN_COLUMNS, JOINED_COLUMNS, LOAD_ID, SALE_COLUMNS, SALE_DAY, STORED_FACTS
 from ledgerline.session import fresh_path
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Physical layout of a table: optional partition column and the key
+    """Physical layout of a table: optional partition column and the keys
     that neighbouring rows share within a file (written range-partitioned
-    and sorted on it, so Parquet min/max statistics skip whole files)."""
+    and sorted on them, so Parquet min/max statistics skip whole files).
+
+    With one key after another only filters on the first skip many files. If
+    ``interleaved``, rows follow a curve through all keys at once, and a filter
+    on any of them does. If ``gathered``, the rows of a partition are brought
+    together, in as many files as their size asks for, without sorting them."""
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    interleaved: bool = False
+    gathered: bool = False
 
 
 # Layouts of the maintained tables. Sales are partitioned by UTC sale day and
@@ -38,19 +48,37 @@ LAYOUTS: dict[str, Layout] = {
     "customers": Layout(cluster_by=("customer_id",)),
     "products": Layout(cluster_by=("product_id",)),
     "sales": Layout(partition_by=SALE_DAY, cluster_by=("order_id",)),
-    "joined_sales": Layout(),
+    "joined_sales": Layout(partition_by=SALE_DAY, gathered=True),
     "sales_quarantine": Layout(partition_by="feed_file"),
 }
+_VERSION = "__v"
+Watch = Callable[[DataFrame], DataFrame]
+
+
+def _base(table: str) -> str:
+    return table[:-4] if table.endswith("_bak") else table
 
 
 def layout_of(table: str) -> Layout:
-    base = table[:-4] if table.endswith("_bak") else table
-    return LAYOUTS.get(base, Layout())
+    return LAYOUTS.get(_base(table), Layout())
+
 
+def stored_sales(sales: DataFrame) -> DataFrame:
+    """Sales rows plus their hidden columns: the UTC day of date_time, the feed
+    load they came from (NULL for none) and the typed payload values."""
+    load = F.col(LOAD_ID) if LOAD_ID in sales.columns else F.lit(None).cast("string").alias(LOAD_ID)
+    return with_stored_facts(sales.select(*SALE_COLUMNS, load)).withColumn(SALE_DAY, utc_date("date_time"))
 
-def with_sale_day(sales: DataFrame) -> DataFrame:
-    """Sales rows plus the hidden partition column, the UTC day of date_time."""
-    return sales.select(*SALE_COLUMNS).withColumn(SALE_DAY, utc_date("date_time"))
+
+def _stored_form(table: str, df: DataFrame) -> DataFrame:
+    """``df`` with the hidden columns that ``table`` keeps. Those that it has
+    already, since it comes from a stored table, are taken as they are."""
+    if _base(table) == "sales" and not {SALE_DAY, LOAD_ID, *STORED_FACTS.values()} <= set(df.columns):
+        return stored_sales(df)
+    if _base(table) == "joined_sales" and not {SALE_DAY, LOAD_ID} <= set(df.columns):
+        load = F.col(LOAD_ID) if LOAD_ID in df.columns else F.lit(None).cast("string")
+        return df.select(*JOINED_COLUMNS, load.alias(LOAD_ID), utc_date("date_time").alias(SALE_DAY))
+    return df
 
 
 class Dataset:
@@ -84,7 +112,8 @@ class Dataset:
     def tables(self) -> list[str]:
         if not self.exists():
             return []
-        return sorted(t.name for t in self.spark.catalog.listTables(self.name) if not t.isTemporary)
+        names = {t.name for t in self.spark.catalog.listTables(self.name) if not t.isTemporary}
+        return sorted(n for n in names if _VERSION not in n)
 
     # -- tables ----------------------------------------------------------
     def qualified(self, table: str) -> str:
@@ -93,23 +122,68 @@ class Dataset:
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.name}.{table}")
 
+    def stored_name(self, table: str) -> str:
+        """The stored table behind a name, for statements that views refuse."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")
+        text = described.where("col_name = 'View Text'").first()
+        return text.data_type.split("`")[-2] if text else table
+
     def raw(self, table: str) -> DataFrame:
-        """The stored table, partition column included."""
-        return self.spark.table(self.qualified(table))
+        """The stored table, hidden columns included."""
+        return self.spark.table(self.qualified(self.stored_name(table)))
 
     def read(self, table: str) -> DataFrame:
-        """The table as users see it: the sales partition column is hidden."""
-        df = self.raw(table)
-        return df.drop(SALE_DAY) if SALE_DAY in df.columns else df
-
-    def _write(self, df: DataFrame, table: str, layout: Layout, mode: str) -> None:
+        """The table as users see it, without hidden columns."""
+        return self.raw(table).drop(*HIDDEN_COLUMNS)
+
+    def between(self, table: str, first: Column | dt.datetime, last: Column | dt.datetime) -> DataFrame:
+        """Rows of a table partitioned by sale day whose ``date_time`` lies
+        between two instants, both included, read from those days alone. Hidden
+        columns are included."""
+        return self.raw(table).where(in_days(first, last, "date_time", SALE_DAY))
+
+    def newest_time(self, table: str) -> dt.datetime | None:
+        """The largest ``date_time`` of a table partitioned by sale day: the
+        catalog's list names the newest day, and only that day is read."""
+        days = sorted((p.partition("=")[2] for p in self.partitions(table)), reverse=True)
+        for day in days:
+            if day[:1].isdigit():  # not the partition of rows without a day
+                rows = self.raw(table).where(F.col(SALE_DAY) == F.lit(day).cast("date"))
+                newest = rows.agg(F.unix_micros(F.max("date_time"))).first()[0]
+                if newest is not None:
+                    return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=newest)
+        return None
+
+    def _arranged(self, df: DataFrame, layout: Layout) -> DataFrame:
+        keys = [layout.partition_by] if layout.partition_by else []
+        if layout.interleaved:
+            df, position = with_curve_position(df, layout.cluster_by)
+            keys = [*keys, position]
+            return df.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(position)
         if layout.cluster_by:
-            keys = ([layout.partition_by] if layout.partition_by else []) + list(layout.cluster_by)
-            df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        writer = df.write.mode(mode).format("parquet")
+            keys += layout.cluster_by
+            return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        return df.hint("rebalance", *keys) if layout.gathered else df
+
+    def _stage(self, df: DataFrame, table: str, layout: Layout, watch: Watch | None = None) -> str:
+        """Write ``df`` to a stored table that no name points to yet."""
+        stage = f"{table}{_VERSION}{uuid.uuid4().hex[:12]}"
+        rows = self._arranged(_stored_form(table, df), layout)
+        writer = (watch(rows) if watch else rows).write.format("parquet")
         if layout.partition_by:
             writer = writer.partitionBy(layout.partition_by)
-        writer.saveAsTable(self.qualified(table))
+        writer.saveAsTable(self.qualified(stage))
+        return stage
+
+    def _switch(self, table: str, stage: str) -> None:
+        """Point a name to a stored table and drop the one it named before."""
+        old = self.stored_name(table) if self.has(table) else None
+        if old == table:  # a plain table that was created elsewhere
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        verb = "ALTER" if old and old != table else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(table)} AS SELECT * FROM {self.qualified(stage)}")
+        if old and old != table:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(old)}")
 
     def replace(self, table: str, df: DataFrame, layout: Layout | None = None) -> None:
         """Replace ``table`` with ``df`` (which may read ``table`` itself)."""
@@ -119,28 +193,32 @@ class Dataset:
         self, frames: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None
     ) -> None:
         """Replace several tables together: every new table is staged before
-        any old one is swapped, so one failed query changes none of them."""
+        any name moves, so one failed query changes none of them."""
         layouts = dict(layouts or {})
-        staged: list[tuple[str, str, Layout]] = []
+        staged: dict[str, str] = {}
         try:
             for table, df in frames.items():
-                layout = layouts.get(table) or layout_of(table)
-                stage = f"{table}__stage_{uuid.uuid4().hex[:8]}"
-                self._write(df, stage, layout, "errorifexists")
-                staged.append((table, stage, layout))
+                staged[table] = self._stage(df, table, layouts.get(table) or layout_of(table))
         except Exception:
-            for _, stage, _ in staged:
+            for stage in staged.values():
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(stage)}")
             raise
-        # Swap. The old table is dropped before the staged one takes its name:
-        # a renamed partitioned table would still list partition paths that
-        # the new table now uses. If the swap is interrupted here, the staged
-        # table keeps the complete new rows.
-        for table, stage, layout in staged:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-            self.spark.sql(f"ALTER TABLE {self.qualified(stage)} RENAME TO {self.qualified(table)}")
-            if layout.partition_by:
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
+        for table, stage in staged.items():
+            self._switch(table, stage)
+
+    def replace_if(self, table: str, df: DataFrame, watch: Watch, accept: Callable[[], bool]) -> bool:
+        """Write ``df`` and let it replace ``table`` only if ``accept`` agrees
+        after the write. ``watch`` gets the rows on their way to the files, to
+        observe them. Until then, and on refusal, the old table stays."""
+        layout = layout_of(table)
+        if layout.cluster_by:
+            raise ValueError(f"rows of {table} are sorted as they are written and cannot be watched")
+        stage = self._stage(df, table, layout, watch)
+        if accept():
+            self._switch(table, stage)
+            return True
+        self.spark.sql(f"DROP TABLE {self.qualified(stage)}")
+        return False
 
     def create_empty(self, table: str, schema: StructType, layout: Layout | None = None) -> None:
         """Create (or replace) ``table`` as an empty table of ``schema``."""
@@ -148,54 +226,61 @@ class Dataset:
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows; creates the table with its layout on first use."""
-        layout = layout_of(table)
         if self.has(table):
-            df.select(*self.raw(table).columns).write.insertInto(self.qualified(table))
+            rows = _stored_form(table, df).select(*self.raw(table).columns)
+            rows.write.insertInto(self.qualified(self.stored_name(table)))
         else:
-            self._write(df, table, layout, "errorifexists")
+            self.replace(table, df)
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace exactly the partitions of a partitioned table that ``df``
-        has rows for, leaving every other partition untouched; creates the
-        table on first use. Rerunning with the same rows gives the same
-        table.
+    def replace_parts(self, table: str, column: str, values: Iterable, df: DataFrame) -> None:
+        """Replace the partitions of ``table`` whose ``column`` is one of
+        ``values`` with the rows of ``df``, all of which belong to them. Other
+        partitions stay as they are. Running again gives the same table.
 
         ``df`` may read the partitions it replaces: its rows are first
-        checkpointed to the shared checkpoint folder (only the rows of the
-        replaced partitions), which also frees the write from the lineage.
-        The new files go to a staging folder and are swapped in only once
-        all of them are complete."""
-        layout = layout_of(table)
-        if not layout.partition_by:
-            raise ValueError(f"table {table} is not partitioned")
-        if not self.has(table):
-            self._write(df, table, layout, "errorifexists")
-            return
-        rows = df.select(*self.raw(table).columns).checkpoint(eager=True)
-        if layout.cluster_by:
-            keys = [layout.partition_by, *layout.cluster_by]
-            rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        checkpointed to the shared checkpoint folder, which also frees the write
+        from the lineage. The new files are complete before any is swapped in."""
+        rows = _stored_form(table, df).select(*self.raw(table).columns).checkpoint(eager=True)
+        filled = {r[0] for r in rows.select(column).distinct().collect()}  # one per partition
+        stored = self.qualified(self.stored_name(table))
         # insertInto takes the overwrite mode from the session, not from
         # writer options; dynamic mode limits the overwrite to df's partitions.
         mode_key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(mode_key, None)
         self.spark.conf.set(mode_key, "dynamic")
         try:
-            rows.write.insertInto(self.qualified(table), overwrite=True)
+            self._arranged(rows, layout_of(table)).write.insertInto(stored, overwrite=True)
         finally:
             if previous is None:
                 self.spark.conf.unset(mode_key)
             else:
                 self.spark.conf.set(mode_key, previous)
+        for value in set(values) - filled:
+            quoted = "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+            self.spark.sql(f"ALTER TABLE {stored} DROP IF EXISTS PARTITION (`{column}` = {quoted})")
+
+    def delete_rows(self, table: str, condition: Column) -> None:
+        """Delete the rows of a partitioned table that meet ``condition``,
+        rewriting only the partitions that hold some."""
+        column = layout_of(table).partition_by
+        met = F.coalesce(condition, F.lit(False))
+        parts = [r[0] for r in self.raw(table).where(met).select(column).distinct().collect()]  # one per partition
+        if parts:
+            held = F.col(column).isin(parts) | (F.col(column).isNull() if None in parts else F.lit(False))
+            self.replace_parts(table, column, parts, self.raw(table).where(held & ~met))
 
     def drop_table(self, table: str) -> bool:
         """Drop a table if present; returns whether it existed."""
-        existed = self.has(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        return existed
+        if not self.has(table):
+            return False
+        stored = self.stored_name(table)
+        if stored != table:
+            self.spark.sql(f"DROP VIEW {self.qualified(table)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(stored)}")
+        return True
 
     def partitions(self, table: str) -> list[str]:
-        return [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()]
+        return [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(self.stored_name(table))}").collect()]
 
     def row_counts(self, tables: Sequence[str], label: str = "table_name") -> DataFrame:
         """One row per table: its name and row count, computed lazily."""

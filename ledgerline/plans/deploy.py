@@ -8,10 +8,12 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.operators import checks, compare
 from ledgerline.plans import build
-from ledgerline.plans.dataset import Dataset
+from ledgerline.plans.dataset import Dataset, Layout
+from ledgerline.schemas import SALE_DAY
 
 _log = logging.getLogger(__name__)
 
@@ -86,3 +88,54 @@ def deploy(
         build.drop_backups(ds)
     done.rows_after = _row_counts(ds)
     return done
+
+
+def _differing(production: Dataset, tested: Dataset) -> dict[str, list]:
+    """Per table its parts that differ: sale days of ``sales``, else the whole
+    table. Compared are the columns that users see."""
+    found = {}
+    for table in build.MAINTAINED_TABLES:
+        part = F.col(SALE_DAY) if table == "sales" else F.lit(None).cast("date")
+        old, new = production.raw(table), tested.raw(table)
+        rows = compare.differing_parts(old, new, part, production.read(table).columns).collect()  # one per part
+        if rows:
+            found[table] = rows
+    return found
+
+
+def deploy_differences(production: Dataset, tested: Dataset) -> DataFrame:
+    """Bring ``production`` level with ``tested`` by replacing only the parts
+    that differ: single days of the sales, and whole other tables.
+
+    What will be replaced is backed up first (tables ending in _bak). If a step
+    fails, it is put back and the failure raised. Running again replaces nothing.
+    Returns table_name, sales_date (NULL for a whole table), rows_before and
+    rows_after for each part replaced.
+    """
+    found = _differing(production, tested)
+    whole = [t for t in found if t != "sales"]
+    days = [r.part for r in found.get("sales", [])]
+
+    def sales_of(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(SALE_DAY).isin(days))
+
+    def copied(tables: Mapping[str, DataFrame]) -> None:
+        # Rows come in the order of their files, so they are not sorted again.
+        by_day = {t: Layout(partition_by=SALE_DAY if SALE_DAY in df.columns else None) for t, df in tables.items()}
+        production.replace_many(tables, by_day)
+
+    if found:
+        backups = {f"{t}_bak": production.raw(t) for t in whole}
+        copied(backups | ({"sales_bak": sales_of(production.raw("sales"))} if days else {}))
+        try:
+            if days:
+                production.replace_parts("sales", SALE_DAY, days, sales_of(tested.raw("sales")))
+            copied({t: tested.raw(t) for t in whole})
+        except Exception:
+            _log.error("deployment failed; putting back %s", sorted(found))
+            if days:
+                production.replace_parts("sales", SALE_DAY, days, production.raw("sales_bak"))
+            copied({t: production.raw(f"{t}_bak") for t in whole})
+            raise
+    rows = [(t, r.part, r.expected_rows, r.actual_rows) for t, parts in found.items() for r in parts]
+    return production.spark.createDataFrame(rows, "table_name string, sales_date date, rows_before bigint, rows_after bigint")

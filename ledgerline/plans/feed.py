@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.time import utc_date
 from ledgerline.operators import contract as C
-from ledgerline.plans.dataset import Dataset, with_sale_day
-from ledgerline.schemas import REQUIRED_SALE_COLUMNS, SALE_DAY
+from ledgerline.plans.dataset import Dataset
+from ledgerline.schemas import LOAD_ID, REQUIRED_SALE_COLUMNS
 
 QUARANTINE = "sales_quarantine"
+# Loads that began; the sale days that each touched; the last line of every file
+# that a finished load read, with a row of its own without a file.
 STARTED = "sales_feed_started"
+TOUCHED = "sales_feed_touched_days"
 LOADED = "sales_feed_loaded"
 
 
@@ -22,57 +25,47 @@ def _new_lines(ds: Dataset, lines: DataFrame) -> DataFrame:
     again with more lines adds just those."""
     if not ds.has(LOADED):
         return lines
-    done = ds.read(LOADED).groupBy("feed_file").agg(F.max("last_line").alias("_done"))
+    done = ds.raw(LOADED).groupBy("feed_file").agg(F.max("last_line").alias("_done"))
     fresh = F.col("_done").isNull() | (F.col("line_no") > F.col("_done"))
     return lines.join(done, "feed_file", "left").where(fresh).drop("_done")
 
 
-def _interrupted(ds: Dataset, files: DataFrame) -> bool:
-    """Whether an earlier load of these very lines began but did not end."""
+def _undo_unfinished_loads(ds: Dataset) -> None:
+    """Delete the rows of loads that began and did not end. Every row carries
+    the id of its load, so equal rows of other loads stay."""
     if not ds.has(STARTED):
-        return False
-    begun = ds.read(STARTED).join(files, ["feed_file", "last_line"], "left_semi")
+        return
+    begun = ds.raw(STARTED)
     if ds.has(LOADED):
-        begun = begun.join(ds.read(LOADED), ["feed_file", "last_line"], "left_anti")
-    return not begun.isEmpty()
-
-
-def _without(rows: DataFrame, written: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows that differ from all ``written`` ones in some of ``columns``."""
-    old, new = rows.alias("old"), written.select(*columns).distinct().alias("new")
-    same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in columns]
-    return old.join(new, reduce(and_, same), "left_anti")
+        begun = begun.join(ds.raw(LOADED), LOAD_ID, "left_anti")
+    stopped = [r[0] for r in begun.select(LOAD_ID).collect()]  # loads stopped since the last one that ended
+    if stopped:
+        for table in {"sales", QUARANTINE} & set(ds.tables()):
+            ds.delete_rows(table, F.col(LOAD_ID).isin(stopped))
+        ds.replace(STARTED, ds.raw(STARTED).where(~F.col(LOAD_ID).isin(stopped)))
 
 
 def load_feed(ds: Dataset, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate raw feed lines, append accepted records to ``sales`` and
     rejected lines, with their outcome, to the quarantine table.
 
-    Each file's last line is recorded before and after the tables are written.
-    Lines recorded as loaded are passed over, so running again on the same
-    files adds nothing twice. Only where a load began and did not end are the
-    sale days and files it touched rewritten, without the rows it left behind.
+    Each load has an id, which is recorded before and after the tables are
+    written and kept with every row. Lines of finished loads are passed over, so
+    running again on the same files adds nothing twice. What a stopped load left
+    behind is deleted before the next one begins; one load runs at a time.
     Returns (accepted rows, quarantined lines) of this run.
     """
+    _undo_unfinished_loads(ds)
+    load = F.lit(uuid.uuid4().hex).alias(LOAD_ID)
+    ds.append(STARTED, ds.spark.range(1).select(load))
     envelopes = C.envelope_records(C.classify_lines(_new_lines(ds, lines))).drop("_record").checkpoint()
-    files = envelopes.groupBy("feed_file").agg(F.max("line_no").alias("last_line")).checkpoint()
     accepted, rejected = C.accepted_sales(envelopes), C.quarantined_lines(envelopes)
-    sales = with_sale_day(accepted)
-    repair = _interrupted(ds, files)
-    ds.append(STARTED, files)
-    if repair and ds.has("sales"):
-        # One value per calendar day; as literals they prune partitions.
-        days = [r[0] for r in sales.select(SALE_DAY).distinct().collect()]
-        kept = _without(ds.raw("sales").where(F.col(SALE_DAY).isin(days)), sales, sales.columns)
-        ds.overwrite_partitions("sales", kept.unionByName(sales))
-    else:
-        ds.append("sales", sales)
-    if repair and ds.has(QUARANTINE):
-        kept = _without(ds.raw(QUARANTINE).join(files, "feed_file", "left_semi"), rejected, ["feed_file", "line_no"])
-        ds.overwrite_partitions(QUARANTINE, kept.unionByName(rejected))
-    else:
-        ds.append(QUARANTINE, rejected)
-    ds.append(LOADED, files)
+    ds.append("sales", accepted.select("*", load))
+    ds.append(QUARANTINE, rejected.select("*", load))
+    ds.append(TOUCHED, accepted.select(utc_date("date_time").alias("touched_day"), load).distinct())
+    files = envelopes.groupBy("feed_file").agg(F.max("line_no").alias("last_line"))
+    end = ds.spark.range(1).select(F.lit(None).cast("string").alias("feed_file"), F.lit(None).cast("long").alias("last_line"))
+    ds.append(LOADED, files.unionByName(end).select("*", load))
     return accepted, rejected
 
 

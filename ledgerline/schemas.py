@@ -48,9 +48,18 @@ SALE_SCHEMA = StructType(
 SALE_COLUMNS = SALE_SCHEMA.fieldNames()
 REQUIRED_SALE_COLUMNS = ("order_id", "date_time", "payload")
 
-# Hidden partition column of the sales table: the UTC day of date_time.
+# Hidden partition column of the sales tables: the UTC day of date_time.
 SALE_DAY = "sale_day"
 
+# Payload values that joins and analyses use. The sales table also keeps them
+# typed, in hidden columns of these names, so that queries parse no payload.
+FACT_KEYS = ("customer_id", "product_id", "quantity", "revenue", "is_proper")
+STORED_FACTS = {key: f"typed_{key}" for key in FACT_KEYS}
+
+# Hidden column that tells which feed load a row came from; NULL for others.
+LOAD_ID = "load_id"
+HIDDEN_COLUMNS = (SALE_DAY, LOAD_ID, *STORED_FACTS.values())
+
 JOINED_COLUMNS = [
     "order_id",
     "date_time",

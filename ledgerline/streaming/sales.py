@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerline.operators import analyses as A
 from ledgerline.operators import contract as C
 from ledgerline.operators.sales import joined_sales
-from ledgerline.plans.dataset import Dataset, with_sale_day
+from ledgerline.plans.dataset import Dataset, stored_sales
 from ledgerline.schemas import SALE_DAY, SALE_SCHEMA
 
 FEED_LINE_SCHEMA = StructType(
@@ -125,7 +125,7 @@ def stream_feed_validation(
         lines = read_landing(spark, paths.landing, FEED_LINE_SCHEMA, files_per_batch)
         return C.envelope_records(C.classify_lines(lines)).drop("_record")
 
-    accepted = with_sale_day(C.accepted_sales(classified()))
+    accepted = stored_sales(C.accepted_sales(classified()))
     rejected = C.quarantined_lines(classified())
     q1 = (
         accepted.writeStream.format("parquet")

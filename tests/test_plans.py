@@ -111,14 +111,21 @@ def test_hot_customer_is_split_when_masters_are_not_broadcast(spark):
     assert "SortMergeJoin(skew=true)" in plan
 
 
-def test_customer_revenue_sums_pairs_before_joining(spark, folder_small):
-    plan = _plan(analyses.customer_revenue(spark, folder_small))
+def _shuffled_before_summing(plan: str) -> bool:
+    """Whether rows are shuffled below the first aggregation over the sales."""
     tree = plan.split("\n\n")[0]
-    # The tree lists operators top-down: the aggregation per customer and
-    # product (with its partial step before the shuffle) sits below both joins.
-    below_joins = tree[tree.rindex("BroadcastHashJoin") :]
-    assert below_joins.count("HashAggregate") == 2 and "Exchange" in below_joins
-    assert tree.count("HashAggregate") == 4
+    below = tree[tree.rindex("HashAggregate") :]
+    return "SortMergeJoin" in tree or "+- Exchange" in below
+
+
+def test_sales_are_summed_where_they_are_read(spark, folder_small):
+    """Small masters are broadcast, and only sums are shuffled."""
+    jobs = (
+        analyses.category_sales_by_date, analyses.top_products_by_segment, analyses.regional_gap, analyses.top_k,
+        analyses.premium_segment_sales, analyses.customer_revenue,
+    )
+    for job in jobs:
+        assert not _shuffled_before_summing(_plan(job(spark, folder_small))), job.__name__
 
 
 def test_customer_revenue_with_a_hot_customer_equals_brute_force(spark):

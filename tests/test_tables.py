@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import build
-from ledgerline.plans.dataset import Dataset, with_sale_day
+from ledgerline.plans.dataset import Dataset, stored_sales
 from ledgerline.plans.feed import LOADED, QUARANTINE, load_feed, required_column_gate
 from ledgerline.sources import tables as T
 
@@ -31,7 +31,7 @@ def test_failed_replace_keeps_old_table(spark, built):
     with pytest.raises(Exception, match="boom"):
         built.replace("sales", broken)
     assert built.read("sales").count() == before
-    assert [t for t in built.tables() if "__stage" in t] == []
+    assert len(spark.catalog.listTables(built.name)) == 2 * len(built.tables())  # names and stored tables
 
 
 def test_sales_partitioned_by_hidden_day(spark, built, folder_small):
@@ -121,12 +121,12 @@ def test_snapshot_and_regression(spark, built):
     assert build.regression_report({"customers": damaged}, {"customers": baseline}).first().status == "ERROR"
 
 
-def test_with_sale_day_uses_utc(spark):
+def test_sale_day_is_that_of_utc(spark):
     df = spark.createDataFrame(
         [(1, dt.datetime(2024, 1, 1, 23, 59, tzinfo=UTC), None, "{}", "f")],
         "order_id bigint, date_time timestamp, log_source string, payload string, source_file string",
     )
-    assert with_sale_day(df).first().sale_day == dt.date(2024, 1, 1)
+    assert stored_sales(df).first().sale_day == dt.date(2024, 1, 1)
 
 
 def test_create_empty_table_with_layout(spark):
@@ -172,7 +172,7 @@ def test_feed_files_sent_again_add_their_new_lines_and_keep_old_sales(spark):
     build.create_tables(ds, ("sales",))
     # A sale of the same day that came from a file of the same name.
     earlier = [(1, dt.datetime(2024, 1, 2, tzinfo=UTC), None, "{}", "a")]
-    ds.append("sales", with_sale_day(spark.createDataFrame(earlier, ds.read("sales").schema)))
+    ds.append("sales", spark.createDataFrame(earlier, ds.read("sales").schema))
     loads = [feed(("a", 1, 2), ("a", 2, None)), feed(("a", 1, 2), ("a", 2, None), ("a", 3, 3), ("a", 4, None)), feed(("b", 1, 4))]
     got = [[frame.count() for frame in load_feed(ds, lines)] for lines in loads]
     assert got == [[1, 1], [1, 1], [1, 0]]
