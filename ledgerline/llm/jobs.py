@@ -81,12 +81,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Store all documents in eight shards of a uniform shuffle, a folder each,
-    and list every document's place."""
-    path = fresh_path(spark, "shards")
-    shuffle_into_shards(read_table(spark, folder, "documents"), shards=8).write.partitionBy("shard").parquet(path)
+    """Every document's place in eight shards of a uniform shuffle, and the size
+    and checksum of its text as it arrived there."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return spark.read.parquet(path).select(
+    return shuffle_into_shards(read_table(spark, folder, "documents"), shards=8).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
