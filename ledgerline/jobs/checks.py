@@ -93,6 +93,38 @@ def golden_test_run(spark: SparkSession, folder: str) -> DataFrame:
     return G.run_cases(spark, G.SALES_GOLDEN_CASES, views)
 
 
+def golden_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the present results of the golden queries as expected CSV."""
+    tables = {
+        "customers": T.customer_master(spark, folder),
+        "products": T.product_master(spark, folder),
+        "joined_sales": _joined(spark, folder),
+    }
+    return G.save_baseline(Dataset.fresh(spark), G.BASELINE_QUERIES, tables)
+
+
+def _csv_sql(*columns: str) -> str:
+    fields = [
+        f"""COALESCE(CASE WHEN regexp_matches(CAST({c} AS VARCHAR), '[,"\\r\\n]')
+            THEN '"' || replace(CAST({c} AS VARCHAR), '"', '""') || '"' ELSE CAST({c} AS VARCHAR) END, '')"""
+        for c in columns
+    ]
+    return " || ',' || ".join(fields)
+
+
+GOLDEN_BASELINE_SQL = f"""WITH {joined_cte()},
+lines AS (
+    SELECT 'customers-name' AS case_name, 0 AS o, 'customer_id,customer_name' AS line
+    UNION ALL SELECT 'products-name', 0, 'product_id,product_name'
+    UNION ALL SELECT 'joined_sales-basics', 0, 'order_id,product_name,customer_name,revenue'
+    UNION ALL SELECT 'customers-name', 1, {_csv_sql("customer_id", "customer_name")} FROM customer_master WHERE customer_id = 1
+    UNION ALL SELECT 'products-name', 1, {_csv_sql("product_id", "product_name")} FROM product_master WHERE product_id = 1001
+    UNION ALL SELECT 'joined_sales-basics', 1, {_csv_sql("order_id", "product_name", "customer_name", "revenue")}
+    FROM joined WHERE order_id IN (1, 6)
+)
+SELECT case_name, row_number() OVER (PARTITION BY case_name ORDER BY o, line) AS line_no, line FROM lines"""
+
+
 def multi_step_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily category-sales SQL files in order in one session."""
     views = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -112,3 +114,52 @@ def rfm_scores(facts: DataFrame, customers: DataFrame) -> DataFrame:
             above = above + (value > F.lit(end)).cast("int")
         scores.append(above.cast("int").alias(score))
     return totals.select("*", *scores)
+
+
+def customer_history(snapshots: DataFrame, customers: DataFrame, taken_at: dt.datetime) -> DataFrame:
+    """When each version of a customer held: the customer columns, valid_from
+    and valid_to (NULL while it still holds).
+
+    ``customers`` count as the last snapshot, taken at ``taken_at``; later ones
+    are ignored. A row that vanishes and returns has two periods. Repeats within
+    a snapshot count once, and NULLs equal each other.
+    """
+    now = customers.select(F.lit(taken_at).cast("timestamp").alias("snapshot_at"), *CUSTOMER_COLUMNS)
+    held = snapshots.where(F.col("snapshot_at") < F.lit(taken_at)).select("snapshot_at", *CUSTOMER_COLUMNS).unionByName(now)
+    in_time = Window.orderBy("snapshot_at")  # over one row per snapshot
+    times = (
+        held.select("snapshot_at").distinct()
+        .unionByName(now.sparkSession.range(1).select(F.lit(taken_at).cast("timestamp").alias("snapshot_at")))
+        .distinct()
+        .select("snapshot_at", F.row_number().over(in_time).alias("_n"), F.lead("snapshot_at").over(in_time).alias("_next"))
+    )
+    of_row = Window.partitionBy(*CUSTOMER_COLUMNS).orderBy("_n")
+    return (
+        held.distinct()
+        .join(times, "snapshot_at")
+        .withColumn("_run", F.col("_n") - F.row_number().over(of_row))  # equal for successive snapshots
+        .groupBy(*CUSTOMER_COLUMNS, "_run")
+        .agg(F.min("snapshot_at").alias("valid_from"), F.max_by("_next", "_n").alias("valid_to"))
+        .drop("_run")
+    )
+
+
+def customer_retention(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a week (Monday to Sunday, UTC), how
+    many bought again in each later one: cohort_week, weeks_after, customers and
+    retention, their share of the cohort. Sales are reduced to one row per
+    customer and week within each task, so no customer's sales gather."""
+    active = (
+        facts.where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.trunc(utc_date("date_time"), "week").alias("week"))
+        .distinct()
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
+    )
+    first = F.min("week").over(Window.partitionBy("customer_id"))
+    counts = (
+        active.withColumn("cohort_week", first)
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    size = F.first("customers").over(Window.partitionBy("cohort_week").orderBy("weeks_after"))  # week 0 is never absent
+    return counts.withColumn("retention", F.col("customers") / size)

@@ -227,8 +227,8 @@ class Dataset:
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows; creates the table with its layout on first use."""
         if self.has(table):
-            rows = _stored_form(table, df).select(*self.raw(table).columns)
-            rows.write.insertInto(self.qualified(self.stored_name(table)))
+            stored = self.qualified(self.stored_name(table))
+            _stored_form(table, df).select(*self.raw(table).columns).write.insertInto(stored)
         else:
             self.replace(table, df)
 
@@ -269,6 +269,13 @@ class Dataset:
             held = F.col(column).isin(parts) | (F.col(column).isNull() if None in parts else F.lit(False))
             self.replace_parts(table, column, parts, self.raw(table).where(held & ~met))
 
+    def notice_changes(self, *tables: str) -> None:
+        """Look at the files of tables anew, after another session, such as that
+        of a stream's batches, has written to them."""
+        for table in tables:
+            if self.has(table):
+                self.spark.catalog.refreshTable(self.qualified(self.stored_name(table)))
+
     def drop_table(self, table: str) -> bool:
         """Drop a table if present; returns whether it existed."""
         if not self.has(table):

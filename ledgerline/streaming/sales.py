@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerline.operators import analyses as A
 from ledgerline.operators import contract as C
 from ledgerline.operators.sales import joined_sales
-from ledgerline.plans.dataset import Dataset, stored_sales
-from ledgerline.schemas import SALE_DAY, SALE_SCHEMA
+from ledgerline.plans.dataset import Dataset
+from ledgerline.plans.feed import QUARANTINE
+from ledgerline.schemas import LOAD_ID, SALE_SCHEMA
 
 FEED_LINE_SCHEMA = StructType(
     [
@@ -27,11 +31,10 @@ SALE_RECORD_SCHEMA = StructType([StructField(f.name, f.dataType, True) for f in
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a streaming job reads, writes and keeps its progress. All must
+    """Where a streaming job reads and where it keeps its progress. Both must
     be on shared storage so that a restarted driver finds them."""
 
     landing: str
-    output: str
     checkpoint: str
 
 
@@ -45,35 +48,60 @@ def read_landing(spark: SparkSession, landing: str, schema: StructType, files_pe
     return reader.parquet(landing)
 
 
-def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
+def _run(query: StreamingQuery, wait: bool, ds: Dataset, *tables: str) -> StreamingQuery:
+    """Without ``wait``, readers call ``ds.notice_changes`` themselves."""
     if wait:
         query.awaitTermination()
+        ds.notice_changes(*tables)
     return query
 
 
+def _appended_once(ds: Dataset, paths: StreamPaths, write: Callable[[DataFrame, Column], None], tables: Sequence[str]):
+    """A handler that appends every micro-batch to tables exactly once.
+
+    Rows carry the id of their batch. A batch that was cut short comes again
+    under the same id when the stream restarts; so the first batch of a run
+    deletes what an earlier attempt left before it is written."""
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, paths.checkpoint).hex
+    begun = []
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        load = f"{stream}-{batch_id}"
+        if not begun:
+            begun.append(batch_id)
+            ds.notice_changes(*tables)
+            for table in tables:
+                if ds.has(table):
+                    ds.delete_rows(table, F.col(LOAD_ID) == load)
+        write(batch, F.lit(load).alias(LOAD_ID))
+
+    return publish
+
+
 def stream_joined_sales(
     spark: SparkSession,
     paths: StreamPaths,
     customers: DataFrame,
     products: DataFrame,
+    ds: Dataset,
     files_per_batch: int | None = None,
     wait: bool = True,
 ) -> StreamingQuery:
     """Join each arriving sale to the (static) masters and append the joined
-    rows to a Parquet table at ``paths.output``. The file sink's commit log
-    makes every micro-batch land exactly once across restarts. Runs until
-    the files present at start are processed (``availableNow``)."""
+    rows to table joined_sales of ``ds``, exactly once across restarts. Runs
+    until the files present at start are processed (``availableNow``)."""
     sales = read_landing(spark, paths.landing, SALE_RECORD_SCHEMA, files_per_batch)
-    joined = joined_sales(sales, customers, products)
+
+    def write(batch: DataFrame, load: Column) -> None:
+        ds.append("joined_sales", joined_sales(batch, customers, products).select("*", load))
+
     query = (
-        joined.writeStream.format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
+        sales.writeStream.option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(_appended_once(ds, paths, write, ["joined_sales"]))
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query, wait)
+    return _run(query, wait, ds, "joined_sales")
 
 
 def stream_category_sales(
@@ -105,41 +133,32 @@ def stream_category_sales(
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query, wait)
+    return _run(query, wait, ds, table)
 
 
 def stream_feed_validation(
     spark: SparkSession,
     paths: StreamPaths,
-    quarantine: StreamPaths,
+    ds: Dataset,
     files_per_batch: int | None = None,
     wait: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Validate feed lines as they land. Accepted records are appended to a
-    sales table partitioned by sale day, rejected lines to a quarantine with
-    their outcome. Each line's outcome depends on that line alone, so both
-    are stateless map-only streams; each sink's commit log and checkpoint
-    make every line land once across restarts."""
-
-    def classified() -> DataFrame:
-        lines = read_landing(spark, paths.landing, FEED_LINE_SCHEMA, files_per_batch)
-        return C.envelope_records(C.classify_lines(lines)).drop("_record")
-
-    accepted = stored_sales(C.accepted_sales(classified()))
-    rejected = C.quarantined_lines(classified())
-    q1 = (
-        accepted.writeStream.format("parquet")
-        .partitionBy(SALE_DAY)
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q2 = (
-        rejected.writeStream.format("parquet")
-        .option("path", quarantine.output)
-        .option("checkpointLocation", quarantine.checkpoint)
+) -> StreamingQuery:
+    """Validate feed lines as they land. Accepted records are appended to table
+    sales of ``ds``, partitioned by sale day, rejected lines to its quarantine
+    with their outcome. A line's outcome depends on that line alone, and each
+    line lands once across restarts."""
+    lines = read_landing(spark, paths.landing, FEED_LINE_SCHEMA, files_per_batch)
+
+    def write(batch: DataFrame, load: Column) -> None:
+        envelopes = C.envelope_records(C.classify_lines(batch)).drop("_record").persist()
+        ds.append("sales", C.accepted_sales(envelopes).select("*", load))
+        ds.append(QUARANTINE, C.quarantined_lines(envelopes).select("*", load))
+        envelopes.unpersist()
+
+    query = (
+        lines.writeStream.option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(_appended_once(ds, paths, write, ["sales", QUARANTINE]))
         .trigger(availableNow=True)
         .start()
     )
-    return _run(q1, wait), _run(q2, wait)
+    return _run(query, wait, ds, "sales", QUARANTINE)

@@ -10,7 +10,8 @@ from collections import Counter
 
 import pytest
 
-from ledgerline.jobs import checks, columns, feeds, tables
+from ledgerline.jobs import analyses, checks, columns, feeds, tables
+from ledgerline.plans.dataset import Dataset
 from ledgerline.schemas import CUSTOMER_COLUMNS
 from ledgerline.sources import tables as T
 
@@ -135,9 +136,48 @@ def test_required_columns_counts_missing_envelope_keys(spark, folder):
 
 def test_golden_cases_of_the_dataset(spark, folder):
     got = {r["case_name"]: r["status"] for r in checks.golden_test_run(spark, folder).collect()}
-    assert set(got) == {"customer_1_name", "customer_1_profile", "joined_sales_without_product"}
-    assert got["joined_sales_without_product"] == "match"
-    assert set(got.values()) <= {"match", "mismatch"}
+    first = [r for r in T.customer_master(spark, folder).collect() if r.customer_id == 1]
+    profile = [(r.birthday, r.prefecture, r.is_premium) for r in first]
+    same = {
+        "customer_1_name": [r.customer_name for r in first] == ["森川 葵"],
+        "customer_1_profile": profile == [(dt.date(1980, 5, 5), "東京都", True)],
+        "joined_sales_without_product": True,
+    }
+    assert got == {name: "match" if ok else "mismatch" for name, ok in same.items()}
+
+
+def _in_order(rows, *keys):
+    """Whether rows follow the keys; numbers named after '-' fall. NULLs come
+    first where values rise and last where they fall."""
+
+    def key(row):
+        falling = [k.startswith("-") for k in keys]
+        values = [row[k.lstrip("-")] for k in keys]
+        return [
+            (v is None, -v if v is not None else 0) if down else (v is not None, v if v is not None else 0)
+            for v, down in zip(values, falling, strict=True)
+        ]
+
+    keyed = [key(r) for r in rows]
+    return len(rows) > 1 and keyed == sorted(keyed)
+
+
+def test_ordered_jobs_keep_their_order(spark, folder):
+    assert _in_order(columns.sort_descending(spark, folder).collect(), "-cost")
+    assert _in_order(analyses.sales_detail(spark, folder).collect(), "-naive_revenue", "order_id")
+    assert _in_order(analyses.top_products_by_segment(spark, folder).collect(), "-total_revenue", "product_id")
+    assert _in_order(analyses.category_sales_by_date(spark, folder).collect(), "sales_date", "product_category")
+    assert _in_order(columns.sort_ascending(spark, folder).collect(), "prefecture", "customer_id")
+
+
+def test_sales_files_are_sorted_by_day_and_order(spark, folder):
+    ds = Dataset.fresh(spark)
+    ds.replace("sales", T.sale_records(spark, folder))
+    rows = ds.raw("sales").select("sale_day", "order_id", "_metadata.file_path", "_metadata.row_index").collect()
+    files = {}
+    for r in sorted(rows, key=lambda r: r.row_index):
+        files.setdefault(r.file_path, []).append((r.sale_day, r.order_id))
+    assert all(f == sorted(f) for f in files.values()) and len(files) > 1
 
 
 def test_feed_refresh_equals_category_sales_over_sales_and_accepted_feed(spark, folder):
