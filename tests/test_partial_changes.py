@@ -56,7 +56,7 @@ def test_refresh_rewrites_only_the_days_a_load_touched(spark, shop):
     assert sorted(map(tuple, report.collect())) == [(dt.date(2024, 1, 2), "food", 10, 20), (dt.date(2024, 1, 9), "food", None, 10)]
     after = files_by_day(shop.raw("_result_revenue"), "sales_date")
     assert {day for day in after if after[day] != before.get(day)} == {dt.date(2024, 1, 2), dt.date(2024, 1, 9)}
-    assert compare.diff_tables(analysis(shop.raw("sales")), shop.read("_result_revenue")).isEmpty()
+    assert compare.diff_tables(analysis(shop.raw("sales")), shop.read("_result_revenue").select("sales_date", "product_category", "total_revenue")).isEmpty()
     assert refresh.refresh_touched_days(shop, "revenue", analysis).isEmpty()
 
 

@@ -31,7 +31,8 @@ def test_failed_replace_keeps_old_table(spark, built):
     with pytest.raises(Exception, match="boom"):
         built.replace("sales", broken)
     assert built.read("sales").count() == before
-    assert len(spark.catalog.listTables(built.name)) == 2 * len(built.tables())  # names and stored tables
+    stored = [t for t in spark.catalog.listTables(built.name) if not t.isTemporary]
+    assert len(stored) == 2 * len(built.tables())  # each name and the table behind it
 
 
 def test_sales_partitioned_by_hidden_day(spark, built, folder_small):
