@@ -9,6 +9,7 @@ Python.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,15 +45,16 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP = _DOWN = np.ones(1, dtype=np.uint64)
+@cache
+def _block_factors() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_MULTIPLIER, BLOCK_BYTES + 1), _powers(_INVERSE, BLOCK_BYTES + 1)
 
 
 def _position_factors(count: int) -> tuple[np.ndarray, np.ndarray]:
-    global _UP, _DOWN
-    if len(_UP) < count:
-        size = max(count, BLOCK_BYTES + 1)
-        _UP, _DOWN = _powers(_MULTIPLIER, size), _powers(_INVERSE, size)
-    return _UP, _DOWN
+    """Only those of a block are kept; a longer word needs more for a moment."""
+    if count <= BLOCK_BYTES + 1:
+        return _block_factors()
+    return _powers(_MULTIPLIER, count), _powers(_INVERSE, count)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,28 +89,43 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     return ranges(text_bytes(texts)[1], BLOCK_BYTES)
 
 
+def _pieces(inside: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of about BLOCK_BYTES bytes that cut no word."""
+    first = 0
+    while first < len(inside):
+        last = min(first + BLOCK_BYTES, len(inside))
+        while last < len(inside) and inside[last]:
+            ahead = inside[last : last + BLOCK_BYTES]
+            last += len(ahead) if ahead.all() else int(ahead.argmin())
+        yield first, last
+        first = last
+
+
 def word_hashes(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and per text the index of its first word
-    (one more than texts). Equal words have equal hashes."""
+    (one more than texts). Equal words have equal hashes. Long texts are read
+    in pieces, so little more is held than their bytes and the hashes."""
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = word_bytes[data]
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1]
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:]
-    # A word also begins and ends with its text.
-    begins = offsets[:-1][offsets[:-1] < offsets[1:]]
-    starts[begins] = inside[begins]
-    last = begins[1:] - 1
-    ends[last] = inside[last]
-    first, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    up, down = _position_factors(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * down[: len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[first]) * up[first])
-    return hashes, np.searchsorted(first, offsets)
+    begins = np.unique(offsets[:-1][offsets[:-1] < offsets[1:]])
+    places, hashes = [], []
+    for low, high in _pieces(inside):
+        within = inside[low:high]
+        starts, ends = within.copy(), within.copy()
+        starts[1:] &= ~within[:-1]
+        ends[:-1] &= ~within[1:]
+        # A word also begins and ends with its text.
+        cuts = begins[np.searchsorted(begins, low, "right") : np.searchsorted(begins, high)] - low
+        starts[cuts], ends[cuts - 1] = within[cuts], within[cuts - 1]
+        first, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+        up, down = _position_factors(high - low + 1)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data[low:high]] * down[: high - low], out=sums[1:])
+        hashes.append(mix((sums[end] - sums[first]) * up[first]))
+        places.append(first + low)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets)
 
 
 def runs(hashes: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
