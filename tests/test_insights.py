@@ -1,6 +1,8 @@
 """Customer, revenue and payload reports and guarded changes on small made-up rows."""
 
 import datetime as dt
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.jobs import insights, tables
 from ledgerline.operators import customers as C
 from ledgerline.operators.payload_profile import payload_key_profile
-from ledgerline.operators.recommendations import recommend_products
+from ledgerline.operators.recommendations import bought_together, recommend_products
 from ledgerline.plans import build
 from ledgerline.plans.dataset import Dataset
 from ledgerline.plans.deploy import deploy
@@ -162,3 +164,20 @@ def test_recommendations_follow_taste_and_leave_out_what_was_bought(spark):
     assert all(not bought[c] & set(got[c]) for c in bought)
     assert all(got[c][0] // 10 == c % 2 for c in bought)
     assert recommend_products(facts.limit(0), customers, products).isEmpty()
+
+
+def test_partners_are_exact_when_some_customers_bought_nearly_everything(spark):
+    """Purchases drawn at random for the test. Pairs of products are ranked where
+    they are counted and never become rows to be shuffled and summed."""
+    draw = random.Random(5)
+    bought = {c: set(draw.sample(range(60), 60 - c if c < 12 else 1 + c % 6)) for c in range(150)}
+    rows = [(c, p) for c, products in bought.items() for p in products for _ in range(1 + p % 2)]
+    facts = spark.createDataFrame(rows, "customer_id long, product_id long")
+    found = bought_together(facts, facts.select("customer_id"), facts.select("product_id"), count=7)
+    buyers = {p: {c for c in bought if p in bought[c]} for p in range(60)}
+    expected = []
+    for p in buyers:
+        alike = [(-len(buyers[p] & buyers[q]) / len(buyers[p] | buyers[q]), q) for q in buyers if q != p and buyers[p] & buyers[q]]
+        expected += [(p, n, q, len(buyers[p] & buyers[q]), -s) for n, (s, q) in enumerate(sorted(alike)[:7], 1)]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+    assert not re.search(r"Aggregate \[product_id#\w+, other_product_id", found._jdf.queryExecution().toString())
