@@ -4,13 +4,15 @@ import datetime as dt
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.jobs import insights, tables
 from ledgerline.operators import customers as C
 from ledgerline.operators.payload_profile import payload_key_profile
-from ledgerline.operators.recommendations import bought_together, recommend_products
+from ledgerline.operators.recommendations import _best_unbought, bought_together, recommend_products
 from ledgerline.plans import build
 from ledgerline.plans.dataset import Dataset
 from ledgerline.plans.deploy import deploy
@@ -181,3 +183,22 @@ def test_partners_are_exact_when_some_customers_bought_nearly_everything(spark):
         expected += [(p, n, q, len(buyers[p] & buyers[q]), -s) for n, (s, q) in enumerate(sorted(alike)[:7], 1)]
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
     assert not re.search(r"Aggregate \[product_id#\w+, other_product_id", found._jdf.queryExecution().toString())
+
+
+def test_best_unbought_products_are_those_of_scoring_everything():
+    """Vectors and purchases drawn at random for the test."""
+    draw = np.random.default_rng(3)
+    goods = draw.permutation(9000).astype(np.int32)
+    vectors = (draw.normal(size=(9000, 4)) * draw.exponential(size=(9000, 1))).astype(np.float32)
+    tastes = draw.normal(size=(40, 4)).astype(np.float32)
+    bought = [draw.choice(9000, 8995 if n == 0 else n, replace=False) for n in range(40)]
+    learnt = pa.table({"id": goods, "features": list(vectors)})
+    batch = pa.record_batch(
+        {"buyer": pa.array(range(40), pa.int32()), "features": pa.array(list(tastes)), "bought": pa.array([goods[b] for b in bought])}
+    )
+    found = pa.Table.from_batches(_best_unbought(learnt, 10)(iter([batch]))).to_pylist()
+    for n in range(40):
+        scores = vectors @ tastes[n]
+        scores[bought[n]] = -np.inf
+        best = [goods[i] for i in np.argsort(-scores)[:10] if scores[i] > -np.inf]
+        assert [r["good"] for r in found if r["buyer"] == n] == best
