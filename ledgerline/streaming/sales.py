@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerline.operators import analyses as A
 from ledgerline.operators import contract as C
-from ledgerline.operators.sales import joined_sales
+from ledgerline.operators.sales import joined_revenue, joined_sales
 from ledgerline.plans.dataset import Dataset
 from ledgerline.plans.feed import QUARANTINE
 from ledgerline.schemas import LOAD_ID, SALE_SCHEMA
@@ -115,20 +115,36 @@ def stream_category_sales(
 ) -> StreamingQuery:
     """Keep revenue per (UTC sale day, category) current as sale files
     arrive. Late sales add to their own sale day; no watermark drops them.
-    The running sums live in the checkpointed state store, one entry per
-    (day, category), so state grows with the calendar, not with the data.
-    After each micro-batch the result table is replaced (staged swap) with
-    the complete current sums."""
+
+    Each micro-batch is joined and summed like a batch job, so adaptive execution
+    deals with large masters and hot customers. Its sums are kept in a table
+    beside the result, apart from those of all batches before it: a batch that
+    comes again after a stop replaces its own. That table has two rows per (day,
+    category) at most, so it grows with the calendar, not with the data. After
+    each micro-batch the result table is replaced (staged swap) with the complete
+    current sums."""
     ds, table = result
+    kept = f"{table}_sums"
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, paths.checkpoint).hex
     sales = read_landing(spark, paths.landing, SALE_RECORD_SCHEMA, files_per_batch)
-    sums = A.category_sales_by_date(joined_sales(sales, customers, products))
+
+    def totals(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("sales_date", "product_category").agg(F.sum("total_revenue").alias("total_revenue"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ds.replace(table, batch)
+        sums = A.category_sales_by_date(joined_revenue(batch, customers, products, by_day=True))
+        sums = sums.withColumn("batch", F.lit(batch_id).cast("long"))
+        if batch_id:
+            if not ds.has(kept):
+                raise RuntimeError(f"the sums of earlier batches are missing: {kept}")
+            ds.notice_changes(kept)
+            earlier = ds.raw(kept).where((F.col("stream") == stream) & (F.col("batch") < batch_id))
+            sums = sums.unionByName(totals(earlier).withColumn("batch", F.lit(batch_id - 1).cast("long")))
+        ds.replace(kept, sums.withColumn("stream", F.lit(stream)))
+        ds.replace(table, totals(ds.raw(kept)))
 
     query = (
-        sums.writeStream.outputMode("complete")
-        .option("checkpointLocation", paths.checkpoint)
+        sales.writeStream.option("checkpointLocation", paths.checkpoint)
         .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
