@@ -176,7 +176,7 @@ def backup_restore(spark: SparkSession, folder: str) -> DataFrame:
     # Damage: drop some rows and change others in every table.
     ds.replace("customers", ds.raw("customers").where(F.hash("customer_id") % 3 != 0))
     ds.replace("products", ds.raw("products").withColumn("cost", F.col("cost") + 1))
-    ds.replace("sales", ds.raw("sales").where(F.hash("order_id") % 5 != 0))
+    ds.replace("sales", ds.raw("sales").where(F.hash("order_id") % 5 != 0), Layout(partition_by=SALE_DAY))
     ds.replace("joined_sales", ds.raw("joined_sales").limit(0))
     return build.restore(ds)
 

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import utc_date
@@ -109,7 +109,7 @@ def snapshot(
     parts = []
     for t in tables:
         path = f"{location.rstrip('/')}/{t}"
-        ds.read(t).write.mode("errorifexists").parquet(path)
+        ds.read(t).write.mode("errorifexists").parquet(path, compression="zstd")
         parts.append(
             ds.spark.read.parquet(path)
             .agg(F.count(F.lit(1)).alias("row_count"))
@@ -121,6 +121,17 @@ def snapshot(
     return out
 
 
+def _day(df: DataFrame) -> Column:
+    """The part by which a table is compared: its days, if it has times."""
+    return utc_date("date_time") if "date_time" in df.columns else F.lit("all")
+
+
+def _same_rows(expected: DataFrame, actual: DataFrame) -> bool:
+    """Whether two tables are equal as multisets. Digests are compared first, so
+    rows are only shuffled for days that differ."""
+    return compare.changed_rows(expected, actual, _day(actual)) == (0, 0)
+
+
 _TIME_FORMAT = "%Y%m%dT%H%M%S.%fZ"
 
 
@@ -161,9 +172,7 @@ def restore_dataset_as_of(
     ds.replace_many(saved)
     rows = []
     for t, df in saved.items():
-        totals = compare.diff_totals(df, ds.read(t)).first()
-        same = totals.removed_rows == 0 and totals.added_rows == 0
-        rows.append((t, taken_at, totals.actual_rows, same))
+        rows.append((t, taken_at, ds.raw(t).count(), _same_rows(df, ds.read(t))))
     return ds.spark.createDataFrame(
         rows, "table_name string, taken_at timestamp, row_count bigint, matches_snapshot boolean"
     )
@@ -185,8 +194,7 @@ def regression_report(
         removed = added = None
         if base is not None and base.columns == df.columns:
             try:
-                day = utc_date("date_time") if "date_time" in df.columns else F.lit("all")
-                removed, added = compare.changed_rows(base, df, day)
+                removed, added = compare.changed_rows(base, df, _day(df))
             except PySparkException as error:
                 _log.error("comparing table %s with its baseline failed: %s", name, error)
         rows.append((name, "OK" if removed == 0 and added == 0 else "ERROR", removed, added))
@@ -217,20 +225,8 @@ def restore(ds: Dataset, tables: Sequence[str] = MAINTAINED_TABLES) -> DataFrame
     if missing:
         raise RuntimeError(f"no backup for: {missing}; nothing restored")
     _copy(ds, {t: f"{t}_bak" for t in tables})
-    parts = []
-    for t in tables:
-        totals = compare.diff_totals(ds.raw(f"{t}_bak"), ds.raw(t))
-        parts.append(
-            totals.select(
-                F.lit(t).alias("table_name"),
-                F.col("actual_rows").alias("row_count"),
-                ((F.col("removed_rows") == 0) & (F.col("added_rows") == 0)).alias("matches_backup"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = [(t, ds.raw(t).count(), _same_rows(ds.raw(f"{t}_bak"), ds.raw(t))) for t in tables]
+    return ds.spark.createDataFrame(rows, "table_name string, row_count bigint, matches_backup boolean")
 
 
 def drop_backups(ds: Dataset, tables: Sequence[str] = MAINTAINED_TABLES) -> list[tuple[str, bool, bool]]:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import compare
 from ledgerline.plans import build
 from ledgerline.plans.dataset import Dataset, stored_sales
 from ledgerline.plans.feed import LOADED, QUARANTINE, load_feed, required_column_gate
@@ -179,3 +180,17 @@ def test_feed_files_sent_again_add_their_new_lines_and_keep_old_sales(spark):
     assert got == [[1, 1], [1, 1], [1, 0]]
     assert sorted(r.order_id for r in ds.read("sales").collect()) == [1, 2, 3, 4]
     assert ds.read(QUARANTINE).count() == 2
+
+
+def test_restore_compares_rows_only_where_digests_differ(spark, monkeypatch):
+    """Customers made up for the test."""
+    ds = Dataset.fresh(spark)
+    ds.replace("customers", spark.createDataFrame([(1, "A"), (1, "A"), (None, "B")], "customer_id long, customer_name string"))
+    build.backup(ds, ["customers"])
+    ds.replace("customers", ds.raw("customers").limit(1))
+
+    def compared(*_):
+        raise AssertionError("equal tables were compared row by row")
+
+    monkeypatch.setattr(compare, "diff_totals", compared)
+    assert [tuple(r) for r in build.restore(ds, ["customers"]).collect()] == [("customers", 3, True)]
