@@ -63,11 +63,17 @@ def layout_of(table: str) -> Layout:
     return LAYOUTS.get(_base(table), Layout())
 
 
+def _dated_sales(sales: DataFrame) -> DataFrame:
+    """Sales rows plus the feed load they came from (NULL for none) and the UTC
+    day of date_time."""
+    load = F.col(LOAD_ID) if LOAD_ID in sales.columns else F.lit(None).cast("string").alias(LOAD_ID)
+    return sales.select(*SALE_COLUMNS, load, utc_date("date_time").alias(SALE_DAY))
+
+
 def stored_sales(sales: DataFrame) -> DataFrame:
     """Sales rows plus their hidden columns: the UTC day of date_time, the feed
     load they came from (NULL for none) and the typed payload values."""
-    load = F.col(LOAD_ID) if LOAD_ID in sales.columns else F.lit(None).cast("string").alias(LOAD_ID)
-    return with_stored_facts(sales.select(*SALE_COLUMNS, load)).withColumn(SALE_DAY, utc_date("date_time"))
+    return with_stored_facts(_dated_sales(sales))
 
 
 def _stored_form(table: str, df: DataFrame) -> DataFrame:
@@ -168,8 +174,12 @@ class Dataset:
     def _stage(self, df: DataFrame, table: str, layout: Layout, watch: Watch | None = None) -> str:
         """Write ``df`` to a stored table that no name points to yet."""
         stage = f"{table}{_VERSION}{uuid.uuid4().hex[:12]}"
-        rows = self._arranged(_stored_form(table, df), layout)
-        writer = (watch(rows) if watch else rows).write.format("parquet")
+        if _base(table) == "sales" and not layout.interleaved and not set(STORED_FACTS.values()) <= set(df.columns):
+            # Arranging reads the rows twice and moves them, so payloads are parsed after it.
+            rows = with_stored_facts(self._arranged(_dated_sales(df), layout))
+        else:
+            rows = self._arranged(_stored_form(table, df), layout)
+        writer = (watch(rows) if watch else rows).write.format("parquet").option("compression", "zstd")
         if layout.partition_by:
             writer = writer.partitionBy(layout.partition_by)
         writer.saveAsTable(self.qualified(stage))
