@@ -272,12 +272,23 @@ class Dataset:
     def delete_rows(self, table: str, condition: Column) -> None:
         """Delete the rows of a partitioned table that meet ``condition``,
         rewriting only the partitions that hold some."""
-        column = layout_of(table).partition_by
         met = F.coalesce(condition, F.lit(False))
-        parts = [r[0] for r in self.raw(table).where(met).select(column).distinct().collect()]  # one per partition
-        if parts:
+        self.change_rows(table, met, lambda rows: rows.where(~met))
+
+    def change_rows(self, table: str, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``change`` turn the rows of a partitioned table into new ones, in
+        the partitions that hold rows which meet ``condition``. It must leave
+        other rows as they are, and every row in its partition.
+
+        If that is every partition, the table is written anew in one pass: rows
+        come in the order of their files, so they are not sorted again."""
+        column = layout_of(table).partition_by
+        parts = [r[0] for r in self.raw(table).where(condition).select(column).distinct().collect()]  # one per partition
+        if parts and len(parts) == len(self.partitions(table)):
+            self.replace(table, change(self.raw(table)), Layout(partition_by=column))
+        elif parts:
             held = F.col(column).isin(parts) | (F.col(column).isNull() if None in parts else F.lit(False))
-            self.replace_parts(table, column, parts, self.raw(table).where(held & ~met))
+            self.replace_parts(table, column, parts, change(self.raw(table).where(held)))
 
     def notice_changes(self, *tables: str) -> None:
         """Look at the files of tables anew, after another session, such as that

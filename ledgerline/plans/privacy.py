@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.privacy import mask_customers, mask_sales, without_customers
 from ledgerline.plans import build
 from ledgerline.plans.dataset import Dataset
-from ledgerline.schemas import SALE_DAY, STORED_FACTS
+from ledgerline.schemas import STORED_FACTS
 
 SNAPSHOTS = "customer_snapshots"
 _SALES = ("sales", "sales_bak")
@@ -43,9 +43,8 @@ def erase_customers(ds: Dataset, ids: Collection[int]) -> DataFrame:
     changed = _count_named(ds, tables, ids)
     for table in (t for t in tables if changed[t]):
         if table in _SALES:
-            days = [r[0] for r in _named(ds, table, ids).select(SALE_DAY).distinct().collect()]  # one per partition
-            rows = ds.raw(table).where(F.col(SALE_DAY).isin(*days))
-            ds.replace_parts(table, SALE_DAY, days, without_customers(rows, ids))
+            named = F.col(STORED_FACTS["customer_id"]).isin(*ids)
+            ds.change_rows(table, named, lambda rows: without_customers(rows, ids))
         elif table in _JOINED:
             ds.delete_rows(table, F.col("customer_id").isin(*ids))
         else:

@@ -1,5 +1,7 @@
 """Erasing and masking customers."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from ledgerline.operators.privacy import masked_id
 from ledgerline.plans import build
 from ledgerline.plans import privacy as P
 from ledgerline.plans.dataset import Dataset
+from ledgerline.schemas import SALE_SCHEMA
 from ledgerline.sources import tables as T
 from tests.reference import assert_same
 
@@ -45,3 +48,19 @@ def test_erased_customers_stay_erased(spark, folder_small):
     build.restore(ds)
     named = F.get_json_object("payload", "$.customer_id").isin("1", "2", "3")
     assert ds.read("sales").where(named).isEmpty() and ds.read("customers").where("customer_id IN (1, 2, 3)").isEmpty()
+
+
+def test_a_change_on_every_day_writes_the_table_once(spark, monkeypatch):
+    """Sales made up for the test."""
+    days = [dt.datetime(2024, 1, n, tzinfo=dt.timezone.utc) for n in (1, 2)]
+    rows = [(n, day, None, '{"customer_id":%d,"note":"x"}' % n, "f") for n in (1, 2) for day in days]
+    ds = Dataset.fresh(spark)
+    ds.replace("sales", spark.createDataFrame(rows, SALE_SCHEMA))
+
+    def parts(*_):
+        raise AssertionError("rows were stored apart before they were written")
+
+    monkeypatch.setattr(Dataset, "replace_parts", parts)
+    P.erase_customers(ds, [1])
+    assert sorted(r.payload for r in ds.read("sales").collect()) == ['{"customer_id":2,"note":"x"}'] * 2 + ['{"customer_id":null}'] * 2
+    assert len(ds.partitions("sales")) == 2
