@@ -9,6 +9,7 @@ from ledgerline.operators import compare
 from ledgerline.plans import build
 from ledgerline.plans.dataset import Dataset, stored_sales
 from ledgerline.plans.feed import LOADED, QUARANTINE, load_feed, required_column_gate
+from ledgerline.schemas import SALE_SCHEMA, STORED_FACTS
 from ledgerline.sources import tables as T
 
 UTC = dt.timezone.utc
@@ -194,3 +195,25 @@ def test_restore_compares_rows_only_where_digests_differ(spark, monkeypatch):
 
     monkeypatch.setattr(compare, "diff_totals", compared)
     assert [tuple(r) for r in build.restore(ds, ["customers"]).collect()] == [("customers", 3, True)]
+
+
+def test_sales_are_arranged_before_their_payloads_are_typed(spark, monkeypatch):
+    """A sale made up for the test. Typed values are not moved with the rows."""
+    arranged, moved = Dataset._arranged, []
+
+    def watched(self, df, layout):
+        moved.extend(df.columns)
+        return arranged(self, df, layout)
+
+    monkeypatch.setattr(Dataset, "_arranged", watched)
+    ds = Dataset.fresh(spark)
+    sale = (1, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), None, '{"revenue":5}', "f")
+    ds.replace("sales", spark.createDataFrame([sale], SALE_SCHEMA))
+    assert "payload" in moved and not set(moved) & set(STORED_FACTS.values())
+    assert ds.raw("sales").first()[STORED_FACTS["revenue"]] == 5
+
+
+def test_feed_lines_in_one_piece_are_dealt_to_more_tasks(spark, folder_small, monkeypatch):
+    monkeypatch.setattr(T, "FEED_TASK_BYTES", 2000)
+    lines = T.sale_feed_lines(spark, folder_small)
+    assert lines.rdd.getNumPartitions() > 1 and lines.count() == 150
