@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerline.operators import analyses as A
 from ledgerline.operators import contract as C
-from ledgerline.operators.sales import joined_revenue, joined_sales
+from ledgerline.operators.sales import joined_revenue, joined_sales, with_stored_facts
 from ledgerline.plans.dataset import Dataset
 from ledgerline.plans.feed import QUARANTINE
 from ledgerline.schemas import LOAD_ID, SALE_SCHEMA
@@ -90,7 +90,7 @@ def stream_joined_sales(
     """Join each arriving sale to the (static) masters and append the joined
     rows to table joined_sales of ``ds``, exactly once across restarts. Runs
     until the files present at start are processed (``availableNow``)."""
-    sales = read_landing(spark, paths.landing, SALE_RECORD_SCHEMA, files_per_batch)
+    sales = with_stored_facts(read_landing(spark, paths.landing, SALE_RECORD_SCHEMA, files_per_batch))
 
     def write(batch: DataFrame, load: Column) -> None:
         ds.append("joined_sales", joined_sales(batch, customers, products).select("*", load))
@@ -162,17 +162,21 @@ def stream_feed_validation(
     """Validate feed lines as they land. Accepted records are appended to table
     sales of ``ds``, partitioned by sale day, rejected lines to its quarantine
     with their outcome. A line's outcome depends on that line alone, and each
-    line lands once across restarts."""
+    line lands once across restarts.
+
+    Lines are classified in the stream's own plan: the rules are many, and
+    putting them together for every micro-batch would take longer than the check."""
     lines = read_landing(spark, paths.landing, FEED_LINE_SCHEMA, files_per_batch)
+    checked = C.envelope_records(C.classify_lines(lines)).drop("_record")
 
     def write(batch: DataFrame, load: Column) -> None:
-        envelopes = C.envelope_records(C.classify_lines(batch)).drop("_record").persist()
+        envelopes = batch.persist()
         ds.append("sales", C.accepted_sales(envelopes).select("*", load))
         ds.append(QUARANTINE, C.quarantined_lines(envelopes).select("*", load))
         envelopes.unpersist()
 
     query = (
-        lines.writeStream.option("checkpointLocation", paths.checkpoint)
+        checked.writeStream.option("checkpointLocation", paths.checkpoint)
         .foreachBatch(_appended_once(ds, paths, write, ["sales", QUARANTINE]))
         .trigger(availableNow=True)
         .start()

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from ledgerline.operators import contract
 from ledgerline.plans.dataset import Dataset
 from ledgerline.plans.feed import QUARANTINE
 from ledgerline.session import fresh_path
@@ -43,6 +44,19 @@ def test_a_batch_cut_short_is_not_written_twice(spark, monkeypatch):
     assert sorted(r.line_no for r in ds.read(QUARANTINE).collect()) == [3, 6]
 
 
+def test_rules_are_put_together_once_for_all_batches(spark, monkeypatch):
+    """Feed lines made up for the test."""
+    line = json.dumps({"order_id": 1, "date_time": "2024-01-02T00:00:00Z", "payload": {"order_id": 1}})
+    paths, ds = StreamPaths(fresh_path(spark, "landing"), fresh_path(spark, "progress")), Dataset.fresh(spark)
+    rows = spark.createDataFrame([("f", n, line) for n in range(3)], "feed_file string, line_no bigint, line string")
+    rows.repartitionByRange(3, "line_no").write.parquet(paths.landing)
+    calls, classify = [], contract.classify_lines
+    monkeypatch.setattr(contract, "classify_lines", lambda *given: calls.append(1) or classify(*given))
+    query = stream_feed_validation(spark, paths, ds, files_per_batch=1)
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
+    assert len(calls) == 1 and ds.read("sales").count() == 3
+
+
 def test_a_repeated_batch_replaces_its_own_sums(spark, monkeypatch):
     """Sales made up for the test. No state is kept apart from the tables."""
     when = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
