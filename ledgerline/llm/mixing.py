@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Documents of a shard when whole documents are mixed.
+SHARD_DOCUMENTS = 1000
+
+
 def word_count(text: Column) -> Column:
     """Runs of anything but ASCII white space; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")
@@ -86,6 +90,26 @@ def source_targets(sizes: DataFrame, weights: list[float], total_share: float, m
     )
 
 
+def shard_quotas(cells: DataFrame, targets: DataFrame, block_words: int, max_repeat: int) -> DataFrame:
+    """The words that each shard of a source gives, its ``quota``: blocks are
+    apportioned among the sources by target, then among a source's shards by size.
+
+    ``cells`` has ``source``, ``shard`` and ``cell_size``; ``targets`` comes from
+    :func:`source_targets`."""
+    quotas = apportion(
+        targets.withColumn("_blocks", F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words)),
+        [], "source_number", "target", "_blocks",
+    ).withColumnRenamed("blocks", "source_blocks").drop("_blocks")
+    quotas = quotas.withColumnRenamed("source", "quota_source")
+    return apportion(
+        cells.join(quotas, F.col("source").eqNullSafe(F.col("quota_source"))).drop("quota_source"),
+        ["source_number"], "shard", "cell_size", "source_blocks",
+    ).select(
+        F.col("source").alias("cell_source"), F.col("shard").alias("cell_shard"), "cell_size", "source_size", "target",
+        F.least(F.col("blocks") * block_words, F.col("cell_size") * max_repeat).alias("quota"),
+    )
+
+
 def mix_sources(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -116,19 +140,8 @@ def mix_sources(
         F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(shards)).alias("shard"),
     ).checkpoint()
     targets = source_targets(sized, list(weights), total_share, max_repeat)
-    quotas = apportion(
-        targets.withColumn("_blocks", F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words)),
-        [], "source_number", "target", "_blocks",
-    ).withColumnRenamed("blocks", "source_blocks").drop("_blocks")
     cells = sized.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
-    quotas = quotas.withColumnRenamed("source", "quota_source")
-    cells = apportion(
-        cells.join(quotas, F.col("source").eqNullSafe(F.col("quota_source"))).drop("quota_source"),
-        ["source_number"], "shard", "cell_size", "source_blocks",
-    ).select(
-        F.col("source").alias("cell_source"), F.col("shard").alias("cell_shard"), "cell_size", "source_size", "target",
-        F.least(F.col("blocks") * block_words, F.col("cell_size") * max_repeat).alias("quota"),
-    )
+    cells = shard_quotas(cells, targets, block_words, max_repeat)
     # Within a source's shard, documents stand in seeded order. Whole passes
     # over the shard take every document; the rest of the quota takes the
     # first blocks of the order.
@@ -162,16 +175,18 @@ def mix_whole_documents(
     weights: tuple[float, ...] = (5, 2, 1),
     total_share: float = 1.5,
     max_repeat: int = 2,
+    block_words: int = 8,
     shards: int = 1024,
     seed: int = 17,
 ) -> DataFrame:
     """The rows of ``documents`` as often as a mix of all sources takes them.
 
-    Targets are those of :func:`mix_sources`. Every source gives whole passes
-    over its documents and then the first documents of a seeded order, so its
-    words differ from the target by half a document at most. The order runs
-    through ``shards`` parts; sums over whole parts tell where each begins, so
-    no task sees all documents of a source. The result is the same on every run.
+    Targets and blocks are those of :func:`mix_sources`: blocks are apportioned
+    among the sources, then among a source's shards. Every shard gives whole
+    passes over its documents and then the first documents of a seeded order, so
+    its words differ from its blocks by half a document at most. For that to be
+    little, a source has a shard for each SHARD_DOCUMENTS documents, ``shards`` at
+    most. The result is the same on every run.
 
     Texts without words, NULL included, are left out. A NULL source is a source
     of its own. Rows without an id, or that repeat one, count on their own.
@@ -184,31 +199,36 @@ def mix_whole_documents(
             "_source": _never_null(source),
         }
     ).withColumn("_part", F.pmod("_order", F.lit(shards)))
+    in_source = Window.partitionBy("source")
+    used = F.least(F.lit(shards), F.ceil(F.sum("documents").over(in_source) / SHARD_DOCUMENTS))
     parts = (
-        rows.groupBy(source.alias("source"), "_part").agg(F.sum("_size").alias("size")).where("size > 0").checkpoint()
+        rows.where("_size > 0")
+        .groupBy(source.alias("source"), "_part")
+        .agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("documents"))
+        .withColumn("shard", F.floor(F.col("_part") * used / shards))
+        .checkpoint()
     )
-    earlier = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    targets = source_targets(parts, list(weights), total_share, max_repeat).select(
-        _never_null(F.col("source")).alias("_source"), "source_size", "target"
+    cells = parts.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
+    targets = source_targets(parts, list(weights), total_share, max_repeat)
+    quotas = shard_quotas(cells, targets, block_words, max_repeat).select(
+        F.col("cell_source").alias("source"),
+        F.col("cell_shard").alias("shard"),
+        F.floor(F.col("quota") / F.col("cell_size")).cast("int").alias("_passes"),
+        (F.col("quota") % F.col("cell_size")).alias("_rest"),
     )
-    begins = (
-        parts.withColumn("_begin", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-        .select(_never_null(F.col("source")).alias("_source"), "_part", "_begin")
-        .join(targets, "_source")
-        .withColumn("_passes", F.floor(F.col("target") / F.col("source_size")).cast("int"))
-        .withColumn("_rest", F.col("target") - F.col("_passes") * F.col("source_size"))
-        .select("_source", "_part", "_begin", "_passes", "_rest")
+    places = (
+        parts.select(_never_null(F.col("source")).alias("_source"), "_part", F.col("shard").alias("_shard"))
+        .join(quotas.select(_never_null(F.col("source")).alias("_source"), F.col("shard").alias("_shard"), "_passes", "_rest"), ["_source", "_shard"])
     )
     before = (
-        Window.partitionBy("_source", "_part")
+        Window.partitionBy("_source", "_shard")
         .orderBy("_order", id_column, text_column)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    middle = F.col("_begin") + F.col("_before") + F.col("_size") / 2
+    middle = F.coalesce(F.sum("_size").over(before), F.lit(0)) + F.col("_size") / 2
     return (
         rows.where("_size > 0")
-        .withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-        .join(begins, ["_source", "_part"])
+        .join(places, ["_source", "_part"])
         .withColumn("_copies", F.col("_passes") + (middle <= F.col("_rest")).cast("int"))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
         .select(*[F.col(f"`{c}`") for c in documents.columns])

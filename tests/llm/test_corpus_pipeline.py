@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerline.llm.mixing import mix_sources
+from ledgerline.llm.mixing import mix_sources, mix_whole_documents
 
 CLASHING = ["Row", "row_", "file", "place", "file_path", "id", "component_id", "n_hit"]
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -29,6 +29,18 @@ def test_mixed_sources_meet_their_targets(spark, documents):
     assert Counter(kept) == Counter(corpus_pipeline.mix_to_weights(spark, frame.repartition(3), "").collect())
 
 
+def test_each_shard_of_a_source_gives_its_blocks(spark):
+    """Half of the words are due, so half of every shard is taken."""
+    frame = spark.range(4000).selectExpr("id AS doc_id", "repeat('word ', 10) AS text", "'a' AS source")
+    part = F.pmod(F.xxhash64(F.lit(17), "doc_id", "text"), F.lit(1024))
+
+    def sizes(docs) -> dict[int, int]:
+        return dict(docs.groupBy(F.floor(part * 4 / 1024)).count().collect())
+
+    taken, whole = sizes(mix_whole_documents(frame, total_share=0.5)), sizes(frame)
+    assert len(whole) == 4 and all(abs(taken.get(shard, 0) - n / 2) <= 2 for shard, n in whole.items())
+
+
 def test_filters_judge_each_row_on_its_own(spark, tmp_path):
     """Rows without an id, or with the id of a rejected one, stay if they are
     sound; of rows that repeat each other one stays. All texts are made up."""
