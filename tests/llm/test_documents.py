@@ -254,6 +254,20 @@ def test_scores_follow_arcs_and_failures(spark):
         assert found[i].score == pytest.approx(wanted)
 
 
+def test_scores_keep_rare_sequences_of_a_large_corpus(spark, monkeypatch):
+    """Dealt by word, in many small buckets and with words too common for
+    one, texts score as under the automaton that a task holds whole."""
+    rows = [(i, " ".join(random.choice([*"aaaabbcd", f"r{i // 2}"], i % 15))) for i in range(90)]
+    frame = spark.createDataFrame([*rows, (None, "a b"), (7, None), (7, "a c r1")], "doc_id long, text string").repartition(3)
+    wanted = sorted(map(tuple, score_texts(frame).collect()), key=str)
+    monkeypatch.setattr(language_model, "FREQUENT", 50)
+    for size in (40, 1 << 20):
+        monkeypatch.setattr(language_model, "BUCKET_TOKENS", size)
+        found = sorted(map(tuple, score_texts(frame).collect()), key=str)
+        assert [row[:5] for row in found] == [row[:5] for row in wanted]
+        assert [row[5:] for row in found] == [pytest.approx(row[5:]) for row in wanted]
+
+
 def test_quality(spark, documents, nothing):
     """Sentences are good; shouting, symbols and stuttering are not."""
     words = "the river runs past green hills and small towns".split()
